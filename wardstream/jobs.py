@@ -30,7 +30,7 @@ from wardstream.sources.feeds import (
     REJECTS_TABLE,
 )
 from wardstream.sources.lake import Lake, work_root
-from wardstream.streaming import ingest
+from wardstream.streaming import ingest, maintained
 
 MESSAGES_TABLE = "feed_messages"
 
@@ -271,3 +271,47 @@ def drain_and_refresh(spark: SparkSession, data_dir: str, as_of: str | None = RE
     for c in counts[1:] + [refreshed]:
         out = out.unionByName(c)
     return out
+
+
+# Streamed tables ----------------------------------------------------------------------
+
+
+def _maintain(spark: SparkSession, data_dir: str, table: str, as_of=None) -> DataFrame:
+    """Keep ``table`` current from its landing table read as a stream; return it when caught up."""
+    _source(spark, data_dir)
+    lake = new_work_lake(spark, f"stream-{table}")
+    feed = maintained.SOURCES[table]
+    rows = maintained.read_landing_stream(spark, data_dir, feed, {"pathGlobFilter": f"{feed.table}.parquet"})
+    return maintained.maintain_until_caught_up(rows, lake, table, f"{lake.root}/_checkpoints/{table}", as_of)
+
+
+def stream_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "fact_admissions")
+
+
+def stream_fact_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "fact_bed_utilization")
+
+
+def stream_dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "dim_patients")
+
+
+def stream_dim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "dim_diagnoses")
+
+
+def stream_dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "dim_physicians")
+
+
+def stream_kpi_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "kpi_bed_utilization")
+
+
+def stream_kpi_er_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "kpi_er_wait_times")
+
+
+def stream_kpi_readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintain(spark, data_dir, "kpi_readmission_risk")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from wardstream.plans import gold, silver
+from wardstream.plans import gold, incremental
+from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardstream.sources.lake import Lake
 
@@ -18,44 +19,6 @@ SILVER_TABLES = ("dim_patients", "dim_diagnoses", "dim_physicians", "fact_admiss
 GOLD_TABLES = ("kpi_bed_utilization", "kpi_er_wait_times", "kpi_readmission_risk")
 GOLD_PARTITIONING = ("report_date",)
 
-GOLD_SCHEMAS = {
-    "kpi_bed_utilization": T.StructType(
-        [
-            T.StructField("ward", T.StringType()),
-            T.StructField("total_beds", T.LongType()),
-            T.StructField("occupied_count", T.LongType()),
-            T.StructField("utilization_pct", T.DoubleType()),
-            T.StructField("available_beds", T.LongType()),
-            T.StructField("report_date", T.DateType()),
-        ]
-    ),
-    "kpi_er_wait_times": T.StructType(
-        [
-            T.StructField("er_admission_count", T.LongType()),
-            T.StructField("avg_los_hours", T.DoubleType()),
-            T.StructField("median_los_hours", T.DoubleType()),
-            T.StructField("p90_los_hours", T.DoubleType()),
-            T.StructField("long_stays_over_24h", T.LongType()),
-            T.StructField("report_date", T.DateType()),
-        ]
-    ),
-    "kpi_readmission_risk": T.StructType(
-        [
-            T.StructField("ward", T.StringType()),
-            T.StructField("total_admissions", T.LongType()),
-            T.StructField("readmissions_30day", T.LongType()),
-            T.StructField("readmission_rate_pct", T.DoubleType()),
-            T.StructField("report_date", T.DateType()),
-        ]
-    ),
-}
-GOLD_COLUMNS = {
-    "kpi_bed_utilization": gold.KPI_BED_COLUMNS,
-    "kpi_er_wait_times": gold.KPI_ER_COLUMNS,
-    "kpi_readmission_risk": gold.KPI_READMISSION_COLUMNS,
-}
-
-
 def landing_table(lake: Lake, feed: Feed) -> DataFrame:
     """A landing table with exactly its landing columns (storage columns dropped)."""
     return lake.read(feed.table).select(*[f.name for f in feed.landing_schema().fields])
@@ -65,26 +28,24 @@ def landing_tables(lake: Lake) -> dict[str, DataFrame]:
     return {f.table: landing_table(lake, f) for f in FEEDS}
 
 
-def read_gold(lake: Lake, name: str) -> DataFrame:
-    """A stored KPI table with its columns in their documented order."""
-    return lake.read(name, GOLD_SCHEMAS[name]).select(*GOLD_COLUMNS[name])
-
-
 def write_silver(landing: dict[str, DataFrame], out: Lake, as_of=None) -> None:
+    """Write the five cleaned tables in the layout incremental merges continue from."""
     admissions = landing[ADMISSIONS.table]
-    beds = landing[BED_EVENTS.table]
-    diagnoses = landing[DIAGNOSES.table]
-    out.overwrite(silver.dim_patients(admissions, as_of), "dim_patients")
-    out.overwrite(silver.dim_diagnoses(diagnoses), "dim_diagnoses")
-    out.overwrite(silver.dim_physicians(admissions), "dim_physicians")
-    out.overwrite(silver.fact_admissions(admissions), "fact_admissions")
-    out.overwrite(silver.fact_bed_utilization(beds), "fact_bed_utilization")
+    incremental.build_dim_patients(out, admissions, as_of)
+    incremental.build_dim_diagnoses(out, landing[DIAGNOSES.table])
+    incremental.build_dim_physicians(out, admissions)
+    incremental.build_facts(out, "fact_admissions", admissions)
+    incremental.build_facts(out, "fact_bed_utilization", landing[BED_EVENTS.table])
 
 
 def write_gold(admission_facts: DataFrame, bed_facts: DataFrame, out: Lake) -> None:
-    out.overwrite(gold.kpi_bed_utilization(bed_facts), "kpi_bed_utilization", GOLD_PARTITIONING)
-    out.overwrite(gold.kpi_er_wait_times(admission_facts), "kpi_er_wait_times", GOLD_PARTITIONING)
-    out.overwrite(gold.kpi_readmission_risk(admission_facts), "kpi_readmission_risk", GOLD_PARTITIONING)
+    kpis = {
+        "kpi_bed_utilization": gold.kpi_bed_utilization(bed_facts),
+        "kpi_er_wait_times": gold.kpi_er_wait_times(admission_facts),
+        "kpi_readmission_risk": gold.kpi_readmission_risk(admission_facts),
+    }
+    for name, rows in kpis.items():
+        out.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name, GOLD_PARTITIONING)
 
 
 def build_silver_tables(landing: dict[str, DataFrame], out: Lake, as_of=None) -> DataFrame:
@@ -114,7 +75,11 @@ def refresh_tables(landing: dict[str, DataFrame], out: Lake, as_of=None, retries
     while True:
         try:
             write_silver(landing, out, as_of)
-            write_gold(out.read("fact_admissions"), out.read("fact_bed_utilization"), out)
+            write_gold(
+                incremental.read_facts(out, "fact_admissions"),
+                incremental.read_facts(out, "fact_bed_utilization"),
+                out,
+            )
             return out.row_counts(SILVER_TABLES + GOLD_TABLES)
         except Exception:
             attempt += 1
