@@ -40,35 +40,35 @@ KPI_ER_COLUMNS = (
 KPI_READMISSION_COLUMNS = (
     "report_date", "ward", "total_admissions", "readmissions_30day", "readmission_rate_pct",
 )
-# Stored KPI tables are partitioned by day, which comes last in their files.
+# Stored schemas of the KPI tables, in their documented column order.
 GOLD_SCHEMAS = {
     "kpi_bed_utilization": T.StructType(
         [
+            T.StructField("report_date", T.DateType()),
             T.StructField("ward", T.StringType()),
             T.StructField("total_beds", T.LongType()),
             T.StructField("occupied_count", T.LongType()),
             T.StructField("utilization_pct", T.DoubleType()),
             T.StructField("available_beds", T.LongType()),
-            T.StructField("report_date", T.DateType()),
         ]
     ),
     "kpi_er_wait_times": T.StructType(
         [
+            T.StructField("report_date", T.DateType()),
             T.StructField("er_admission_count", T.LongType()),
             T.StructField("avg_los_hours", T.DoubleType()),
             T.StructField("median_los_hours", T.DoubleType()),
             T.StructField("p90_los_hours", T.DoubleType()),
             T.StructField("long_stays_over_24h", T.LongType()),
-            T.StructField("report_date", T.DateType()),
         ]
     ),
     "kpi_readmission_risk": T.StructType(
         [
+            T.StructField("report_date", T.DateType()),
             T.StructField("ward", T.StringType()),
             T.StructField("total_admissions", T.LongType()),
             T.StructField("readmissions_30day", T.LongType()),
             T.StructField("readmission_rate_pct", T.DoubleType()),
-            T.StructField("report_date", T.DateType()),
         ]
     ),
 }

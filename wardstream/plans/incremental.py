@@ -18,12 +18,14 @@ Storage layout of the maintained tables:
   only the buckets holding touched keys, copying the untouched rows there.
 * Physician counts are exact: the distinct (physician, patient) and (physician,
   ward) pairs are kept in two pair tables, appended per batch like facts.
-* KPI tables are partitioned by ``report_date``; a refresh recomputes only the
-  affected (day, ward) rows from the facts and replaces them.
-
-Rewrites of stored partitions read those partitions first; the new contents are
-checkpointed to the session's checkpoint folder before the write, so the write
-never reads the files it replaces.
+* KPI tables are small at any scale (one row per day and ward) and stored
+  unpartitioned; a refresh recomputes only the affected (day, ward) rows from
+  the facts, which is where the work is, and rewrites the small table with the
+  other rows copied unchanged.
+
+Rewrites read the stored rows first; the new contents are checkpointed to the
+session's checkpoint folder before the write, so the write never reads the
+files it replaces.
 """
 
 from __future__ import annotations
@@ -99,7 +101,17 @@ def upsert_partitions(
         in_parts = _null_safe(stored, parts, [partition_col], "left_semi")
         keep = _null_safe(in_parts, rows.select(*keys), keys, "left_anti")
         rows = keep.unionByName(rows)
-    lake.replace_partitions(rows.checkpoint(), name, [partition_col])
+    # One writer per partition keeps each bucket in one file.
+    lake.replace_partitions(rows.repartition(partition_col).checkpoint(), name, [partition_col])
+
+
+def upsert_small_table(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> None:
+    """Replace the stored rows with the keys of ``rows`` in a table small enough to rewrite whole."""
+    rows = rows.select(*schema.fieldNames())
+    if lake.exists(name):
+        stored = lake.read(name, schema).select(*schema.fieldNames())
+        rows = _null_safe(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
+    lake.overwrite(rows.checkpoint(), name)
 
 
 def _stored_or_empty(lake: Lake, name: str, schema: T.StructType) -> DataFrame:
@@ -186,30 +198,36 @@ def read_dim_patients(lake: Lake) -> DataFrame:
     return lake.read("dim_patients", dim_patients_schema()).select(*silver.DIM_PATIENTS_COLUMNS)
 
 
-def _patient_rows(candidates: DataFrame, stored: DataFrame, as_of, buckets: int) -> DataFrame:
-    """Winning landing row per patient, stamped ``as_of`` where the attributes changed."""
+def _patient_rows(candidates: DataFrame, stored: DataFrame | None, as_of, buckets: int) -> DataFrame:
+    """Winning landing row per patient, stamped ``as_of`` where the attributes changed.
+
+    With no stored rows (a full build) every patient is new and is stamped ``as_of``.
+    """
     landing_cols = ADMISSIONS.landing_schema().fieldNames()
     winners = first_per_key(candidates.select(*landing_cols), ["patient_id"], silver.patient_latest_order())
-    prior = stored.select(
-        "patient_id",
-        *[F.col(c).alias(f"__prior_{c}") for c in ("patient_name", "age", "gender", "insurance_type", "updated_at")],
-        F.lit(True).alias("__present"),
-    )
-    joined = _null_safe(winners, prior, ["patient_id"], "left")
-    same = F.col("__present").isNotNull()
-    for c in ("patient_name", "age", "gender", "insurance_type"):
-        same = same & F.col(c).eqNullSafe(F.col(f"__prior_{c}"))
-    return joined.select(
+    stamp = silver.run_time(as_of)
+    if stored is not None:
+        prior = stored.select(
+            "patient_id",
+            *[F.col(c).alias(f"__prior_{c}") for c in ("patient_name", "age", "gender", "insurance_type", "updated_at")],
+            F.lit(True).alias("__present"),
+        )
+        winners = _null_safe(winners, prior, ["patient_id"], "left")
+        same = F.col("__present").isNotNull()
+        for c in ("patient_name", "age", "gender", "insurance_type"):
+            same = same & F.col(c).eqNullSafe(F.col(f"__prior_{c}"))
+        stamp = F.when(same, F.col("__prior_updated_at")).otherwise(stamp)
+    return winners.select(
         "patient_id", "patient_name", "age", "gender", "insurance_type",
-        F.when(same, F.col("__prior_updated_at")).otherwise(silver.run_time(as_of)).alias("updated_at"),
+        stamp.alias("updated_at"),
         F.struct(*[F.col(c) for c in landing_cols]).alias("latest"),
         key_bucket("patient_id", buckets).alias(KEY_BUCKET),
     )
 
 
 def build_dim_patients(lake: Lake, landing: DataFrame, as_of=None, buckets: int = DEFAULT_BUCKETS) -> None:
-    empty = lake.spark.createDataFrame([], dim_patients_schema())
-    lake.overwrite(_patient_rows(landing, empty, as_of, buckets), "dim_patients", [KEY_BUCKET])
+    rows = _patient_rows(landing, None, as_of, buckets)
+    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_patients", [KEY_BUCKET])
 
 
 def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -272,7 +290,8 @@ def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame, b
 
 
 def build_dim_diagnoses(lake: Lake, landing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    lake.overwrite(_diagnosis_rows(landing, landing, buckets), "dim_diagnoses", [KEY_BUCKET])
+    rows = _diagnosis_rows(landing, landing, buckets)
+    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_diagnoses", [KEY_BUCKET])
 
 
 def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -369,7 +388,8 @@ def build_dim_physicians(lake: Lake, landing: DataFrame, batch_id: int = 0, buck
         pairs = landing.where(F.col(other).isNotNull()).select("physician_id", other).distinct()
         lake.overwrite(pairs.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")), table, [LANDED_BATCH])
     activity = _activity(landing)
-    lake.overwrite(_physician_rows(lake, activity.select("physician_id"), activity, buckets), "dim_physicians", [KEY_BUCKET])
+    rows = _physician_rows(lake, activity.select("physician_id"), activity, buckets)
+    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_physicians", [KEY_BUCKET])
 
 
 def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -404,7 +424,7 @@ def read_kpi(lake: Lake, name: str) -> DataFrame:
 
 
 def _upsert_kpi(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    upsert_partitions(lake, name, rows, keys, "report_date", GOLD_SCHEMAS[name])
+    upsert_small_table(lake, name, rows, keys, GOLD_SCHEMAS[name])
 
 
 def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
@@ -467,7 +487,7 @@ def build_kpi(lake: Lake, name: str) -> None:
         rows = gold.kpi_er_wait_times(read_facts(lake, "fact_admissions"))
     else:
         rows = gold.kpi_readmission_risk(read_facts(lake, "fact_admissions"))
-    lake.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name, ["report_date"])
+    lake.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name)
 
 
 def merge_and_refresh_kpi(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> None:

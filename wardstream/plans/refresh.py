@@ -1,8 +1,10 @@
 """The daily refresh: rebuild the cleaned tables, then the KPI tables.
 
 Each step overwrites whole tables and then counts the stored rows (not the
-plan, which would run it a second time). KPI tables are stored partitioned by
-``report_date`` so that an incremental refresh can replace single days.
+plan, which would run it a second time). The cleaned tables are written in the
+layout the incremental merges continue from (``wardstream.plans.incremental``).
+KPI tables hold one row per day (and ward), small at any scale, so they are
+stored unpartitioned rather than as thousands of one-day files.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from wardstream.sources.lake import Lake
 
 SILVER_TABLES = ("dim_patients", "dim_diagnoses", "dim_physicians", "fact_admissions", "fact_bed_utilization")
 GOLD_TABLES = ("kpi_bed_utilization", "kpi_er_wait_times", "kpi_readmission_risk")
-GOLD_PARTITIONING = ("report_date",)
 
 def landing_table(lake: Lake, feed: Feed) -> DataFrame:
     """A landing table with exactly its landing columns (storage columns dropped)."""
@@ -45,7 +46,7 @@ def write_gold(admission_facts: DataFrame, bed_facts: DataFrame, out: Lake) -> N
         "kpi_readmission_risk": gold.kpi_readmission_risk(admission_facts),
     }
     for name, rows in kpis.items():
-        out.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name, GOLD_PARTITIONING)
+        out.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name)
 
 
 def build_silver_tables(landing: dict[str, DataFrame], out: Lake, as_of=None) -> DataFrame:
