@@ -93,11 +93,15 @@ class Lake:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs write their tables below it."""
+    """The shared folder the cluster names for checkpoints; jobs write their tables below it.
+
+    Where the session names none, a folder below the warehouse directory (where
+    Spark keeps managed tables, so shared storage on a cluster) is used and set
+    as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "jobs that write tables place them below it"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_wardstream_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
