@@ -115,3 +115,12 @@ def test_drain_lands_then_refreshes(spark, sf_small):
     decoded = jobs.decode_admission_messages(spark, sf_small).count()
     assert counts[ADMISSIONS.table] == landed + decoded
     assert counts[REJECTS_TABLE] == jobs.rejected_messages(spark, sf_small).count()
+
+
+def test_landing_tables_are_named_in_the_catalog(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    ingest.create_landing_tables(lake, database="hospital_test")
+    for table in ingest.INGEST_TARGETS:
+        assert spark.catalog.tableExists(f"hospital_test.{table}")
+    assert spark.table(f"hospital_test.{ADMISSIONS.table}").count() == 0
+    ingest.create_landing_tables(lake, database="hospital_test")  # a second call changes nothing

@@ -225,8 +225,15 @@ def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_tables(spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME) -> DataFrame:
-    return refresh.refresh_tables(_landing(spark, data_dir), new_work_lake(spark, "refresh"), as_of)
+def refresh_tables(
+    spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME, database: str | None = None
+) -> DataFrame:
+    """Daily refresh into a new folder; with ``database``, also name the eight tables in the catalog."""
+    lake = new_work_lake(spark, "refresh")
+    counts = refresh.refresh_tables(_landing(spark, data_dir), lake, as_of)
+    if database:
+        lake.register(database, refresh.SILVER_TABLES + refresh.GOLD_TABLES)
+    return counts
 
 
 def _land_pending(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:

@@ -49,8 +49,11 @@ def read_message_stream(
 EMPTY_BATCH = -1
 
 
-def create_landing_tables(lake: Lake) -> None:
-    """Create the three landing tables and the quarantine, empty, where absent."""
+def create_landing_tables(lake: Lake, database: str | None = None) -> None:
+    """Create the three landing tables and the quarantine, empty, where absent.
+
+    With ``database``, also create the database and name the tables in the catalog.
+    """
     schemas = {f.table: f.landing_schema() for f in FEEDS}
     schemas[REJECTS_TABLE] = REJECT_SCHEMA
     for table, schema in schemas.items():
@@ -58,6 +61,8 @@ def create_landing_tables(lake: Lake) -> None:
             lake.spark.createDataFrame([], schema).write.format(lake.fmt).mode("ignore").save(
                 f"{lake.path(table)}/{LANDED_BATCH}={EMPTY_BATCH}"
             )
+    if database:
+        lake.register(database, INGEST_TARGETS)
 
 
 def land_batch(batch: DataFrame, batch_id: int, lake: Lake, topics: dict[str, str] | None = None) -> None:
