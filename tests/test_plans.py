@@ -72,3 +72,17 @@ def test_row_order_partitions_and_exact_repeats_change_nothing(spark, sf_small):
     for a, _ in variants:
         for want, got in zip(dims, [silver.dim_patients(a, "2026-04-01 06:00:00"), silver.dim_physicians(a)]):
             assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_merge_lookup_does_not_shuffle_the_stored_table(spark, sf_small, scratch):
+    from wardstream.plans import incremental
+    from wardstream.sources.lake import Lake
+
+    rows = spark.read.parquet(f"{sf_small}/bronze_admissions.parquet")
+    lake = Lake(spark, f"{scratch}/lake")
+    incremental.build_facts(lake, "fact_admissions", rows)
+    stored = incremental.read_facts(lake, "fact_admissions")
+    plan = physical_plan(incremental.stored_rows_for_keys(stored, rows.limit(10), ["event_id"]))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    stored_side = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" not in stored_side

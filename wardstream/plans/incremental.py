@@ -47,6 +47,8 @@ from wardstream.sources.lake import Lake
 LANDED_BATCH = "landed_batch"
 KEY_BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 16
+# Largest set of touched keys shipped whole to every task; beyond it both sides shuffle.
+BROADCAST_KEY_LIMIT = 2_000_000
 
 FACT_TABLES = {
     "fact_admissions": (ADMISSIONS, silver.admission_fact_columns, silver.FACT_ADMISSIONS_COLUMNS),
@@ -77,6 +79,22 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+def stored_rows_for_keys(
+    stored: DataFrame, keys_df: DataFrame, keys: Sequence[str], limit: int = BROADCAST_KEY_LIMIT
+) -> DataFrame:
+    """Stored rows whose keys appear in ``keys_df`` (NULL matching NULL).
+
+    A merge touches far fewer keys than a table holds. The distinct touched
+    keys are counted first; when there are at most ``limit`` of them they are
+    broadcast, so the stored table streams through a map-side hash join
+    without being shuffled. Past the limit, Spark shuffles both sides.
+    """
+    touched = keys_df.select(*keys).distinct()
+    if touched.count() <= limit:
+        touched = F.broadcast(touched)
+    return _null_safe(stored, touched, keys, "left_semi")
+
+
 def _schema_with(df_schema: T.StructType, extra: dict[str, T.DataType]) -> T.StructType:
     return T.StructType(list(df_schema.fields) + [T.StructField(n, t) for n, t in extra.items()])
 
@@ -97,7 +115,8 @@ def upsert_partitions(
     rows = rows.select(*schema.fieldNames())
     if lake.exists(name):
         stored = lake.read(name, schema).select(*schema.fieldNames())
-        parts = rows.select(partition_col).distinct()
+        # At most one row per partition (bucket or day), so always small enough to broadcast.
+        parts = F.broadcast(rows.select(partition_col).distinct())
         in_parts = _null_safe(stored, parts, [partition_col], "left_semi")
         keep = _null_safe(in_parts, rows.select(*keys), keys, "left_anti")
         rows = keep.unionByName(rows)
@@ -164,7 +183,8 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
         F.col(LANDED_BATCH) != F.lit(batch_id)
     ).select("event_id")
     candidates = first_loaded(new_rows.select(*feed.landing_schema().fieldNames()))
-    inserts = _null_safe(candidates, stored_keys, ["event_id"], "left_anti")
+    already = stored_rows_for_keys(stored_keys, new_rows, ["event_id"])
+    inserts = _null_safe(candidates, already, ["event_id"], "left_anti")
     facts = typed(inserts).select(*cols).withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
     lake.replace_partitions(facts.checkpoint(), name, [LANDED_BATCH])
     return lake.read(name, schema).where(F.col(LANDED_BATCH) == F.lit(batch_id)).select(*cols)
@@ -238,8 +258,7 @@ def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int
     """
     schema = dim_patients_schema()
     stored = _stored_or_empty(lake, "dim_patients", schema)
-    touched = new_rows.select("patient_id").distinct()
-    stored_touched = _null_safe(stored, touched, ["patient_id"], "left_semi")
+    stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
     candidates = new_rows.select(*ADMISSIONS.landing_schema().fieldNames()).unionByName(stored_touched.select("latest.*"))
     rows = _patient_rows(candidates, stored_touched, as_of, buckets)
     upsert_partitions(lake, "dim_patients", rows, ["patient_id"], KEY_BUCKET, schema)
@@ -300,8 +319,7 @@ def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame, buckets: int = DEFAULT_
     schema = dim_diagnoses_schema()
     stored = _stored_or_empty(lake, "dim_diagnoses", schema)
     new_rows = new_rows.select(*DIAGNOSES.landing_schema().fieldNames())
-    touched = new_rows.select("patient_id").distinct()
-    stored_touched = _null_safe(stored, touched, ["patient_id"], "left_semi")
+    stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
     rows = _diagnosis_rows(
         new_rows.unionByName(stored_touched.select("first.*")),
         new_rows.unionByName(stored_touched.select("latest.*")),
@@ -351,7 +369,8 @@ def _append_new_pairs(lake: Lake, table: str, new_rows: DataFrame, other: str, b
     schema = PAIR_SCHEMAS[table]
     pairs = new_rows.where(F.col(other).isNotNull()).select("physician_id", other).distinct()
     stored = _stored_or_empty(lake, table, schema).where(F.col(LANDED_BATCH) != F.lit(batch_id))
-    fresh = _null_safe(pairs, stored.select("physician_id", other), ["physician_id", other], "left_anti")
+    seen = stored_rows_for_keys(stored.select("physician_id", other), pairs, ["physician_id", other])
+    fresh = _null_safe(pairs, seen, ["physician_id", other], "left_anti")
     fresh = fresh.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")).checkpoint()
     lake.replace_partitions(fresh, table, [LANDED_BATCH])
 
@@ -363,7 +382,7 @@ def _physician_rows(lake: Lake, touched: DataFrame, activity: DataFrame, buckets
         (PHYSICIAN_PATIENTS, "patient_id", "total_patients_treated"),
         (PHYSICIAN_WARDS, "ward", "wards_worked_in"),
     ):
-        pairs = _null_safe(lake.read(table, PAIR_SCHEMAS[table]), touched, ["physician_id"], "left_semi")
+        pairs = stored_rows_for_keys(lake.read(table, PAIR_SCHEMAS[table]), touched, ["physician_id"])
         counts.append(pairs.groupBy("physician_id").agg(F.count(F.lit(1)).alias(out)))
     rows = _null_safe(activity, counts[0], ["physician_id"], "left")
     rows = _null_safe(rows, counts[1], ["physician_id"], "left")
@@ -431,7 +450,7 @@ def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
     """Recompute the (day, ward) rows that newly inserted bed events fall in."""
     facts = read_facts(lake, "fact_bed_utilization").withColumn("report_date", report_date("event_ts"))
     groups = inserted_bed_facts.select(report_date("event_ts").alias("report_date"), "ward").distinct()
-    affected = _null_safe(facts, groups, ["report_date", "ward"], "left_semi").drop("report_date")
+    affected = stored_rows_for_keys(facts, groups, ["report_date", "ward"]).drop("report_date")
     _upsert_kpi(lake, "kpi_bed_utilization", gold.kpi_bed_utilization(affected), ["report_date", "ward"])
 
 
@@ -440,7 +459,7 @@ def refresh_er_kpi(lake: Lake, inserted_admission_facts: DataFrame) -> None:
     er = F.col("is_er_admission") & F.col("admit_ts").isNotNull()
     facts = read_facts(lake, "fact_admissions").withColumn("report_date", report_date("admit_ts"))
     days = inserted_admission_facts.where(er).select(report_date("admit_ts").alias("report_date")).distinct()
-    affected = facts.join(days, "report_date", "left_semi").drop("report_date")
+    affected = stored_rows_for_keys(facts, days, ["report_date"]).drop("report_date")
     _upsert_kpi(lake, "kpi_er_wait_times", gold.kpi_er_wait_times(affected), ["report_date"])
 
 
@@ -456,7 +475,7 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
     new_dated = inserted_admission_facts.where(F.col("admit_ts").isNotNull())
     new_ids = new_dated.select("event_id", F.lit(True).alias("is_new"))
     patients = new_dated.select("patient_id").distinct()
-    history = _null_safe(dated, patients, ["patient_id"], "left_semi")
+    history = stored_rows_for_keys(dated, patients, ["patient_id"])
     marked = _null_safe(history, new_ids, ["event_id"], "left").withColumn("is_new", F.coalesce("is_new", F.lit(False)))
     bucket = F.floor(F.unix_timestamp("admit_ts") / F.lit(3600))
     marked = previous_value(marked, "patient_id", ["admit_ts", "event_id"], "is_new", "prev_is_new", bucket)
@@ -465,10 +484,10 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
         .select(report_date("admit_ts").alias("report_date"), "ward")
         .distinct()
     )
-    in_groups = _null_safe(dated.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"], "left_semi")
-    group_patients = in_groups.select("patient_id").distinct()
-    flags = gold.flag_readmissions(_null_safe(dated, group_patients, ["patient_id"], "left_semi"))
-    flags = _null_safe(flags.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"], "left_semi")
+    groups = groups.checkpoint()
+    in_groups = stored_rows_for_keys(dated.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"])
+    flags = gold.flag_readmissions(stored_rows_for_keys(dated, in_groups, ["patient_id"]))
+    flags = stored_rows_for_keys(flags.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"])
     _upsert_kpi(lake, "kpi_readmission_risk", gold.readmission_counts(flags.drop("report_date")), ["report_date", "ward"])
 
 
