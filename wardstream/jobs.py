@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstream.plans import gold, quality, refresh, reports, silver
+from wardstream.plans import gold, incremental, quality, refresh, reports, silver
 from wardstream.session import use_utc
 from wardstream.sources import messages as msg
 from wardstream.sources.feeds import (
@@ -236,6 +236,28 @@ def refresh_tables(
     return counts
 
 
+def merge_landed_since(
+    spark: SparkSession,
+    data_dir: str,
+    target_root: str,
+    since: str,
+    batch_id: int,
+    as_of: str | None = REFRESH_TIME,
+) -> DataFrame:
+    """Fold rows landed at or after ``since`` into the maintained tables at ``target_root``.
+
+    The load-time filter reaches the Parquet scan, so only recent files are
+    read. ``batch_id`` names this run; rerunning it gives the same tables.
+    Returns the stored row counts of the eight tables.
+    """
+    landing = _landing(spark, data_dir)
+    cut = F.lit(since).cast("timestamp")
+    new = {t: rows.where(F.col("loaded_at") >= cut) for t, rows in landing.items()}
+    lake = Lake(spark, target_root)
+    incremental.merge_landed(lake, new, batch_id, as_of)
+    return lake.row_counts(refresh.SILVER_TABLES + refresh.GOLD_TABLES)
+
+
 def _land_pending(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     _source(spark, data_dir)
     stream = ingest.read_message_stream(spark, data_dir, options={"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"})
