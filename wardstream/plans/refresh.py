@@ -10,10 +10,9 @@ stored unpartitioned rather than as thousands of one-day files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from wardstream.plans import gold, incremental
-from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
+from wardstream.plans.gold import GOLD_SCHEMAS
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardstream.sources.lake import Lake
 
