@@ -7,8 +7,8 @@ same answer while spreading each key over buckets of its ordering column:
 
 1. ``lag`` inside each (key, bucket), where buckets are ranges of the first
    ordering column, so each bucket is a contiguous run of the key's sequence;
-2. one summary row per (key, bucket) holding the bucket's last value, built
-   with a partial (map-side) aggregate;
+2. one summary row per (key, bucket) holding the bucket's last value,
+   aggregated where the bucketed rows already sit, without another shuffle;
 3. ``lag`` over the summary, which has at most one row per bucket of a key,
    gives each bucket the last value of the bucket before it;
 4. the first row of each bucket takes that value.
@@ -52,14 +52,14 @@ def previous_value(
             b: bucket,
         }
     )
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = rows.groupBy(knull, kval, b).agg(F.max_by(F.col(value), order_struct).alias(blast))
-
     sort = [F.col(c).asc_nulls_first() for c in order]
     in_bucket = Window.partitionBy(knull, kval, b).orderBy(*sort)
     rows = rows.withColumns(
         {prev_in: F.lag(value).over(in_bucket), rn: F.row_number().over(in_bucket)}
     )
+    # The rows already sit partitioned by (key, bucket), so the summary needs no shuffle.
+    order_struct = F.struct(*[F.col(c) for c in order])
+    summary = rows.groupBy(knull, kval, b).agg(F.max_by(F.col(value), order_struct).alias(blast))
     summary = summary.withColumn(
         bprev, F.lag(blast).over(Window.partitionBy(knull, kval).orderBy(b))
     ).select(knull, kval, b, bprev)
