@@ -258,10 +258,20 @@ def merge_landed_since(
     return lake.row_counts(refresh.SILVER_TABLES + refresh.GOLD_TABLES)
 
 
-def _land_pending(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+def _land_pending(spark: SparkSession, data_dir: str, lake: Lake, not_before: str | None = None) -> DataFrame:
     _source(spark, data_dir)
     stream = ingest.read_message_stream(spark, data_dir, options={"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"})
-    return ingest.stream_to_bronze(stream, lake, f"{lake.root}/_checkpoints/landing")
+    return ingest.stream_to_bronze(stream, lake, f"{lake.root}/_checkpoints/landing", not_before=not_before)
+
+
+def _after_history(history: dict[str, DataFrame]) -> str | None:
+    """One microsecond after the latest load time in the landed history, as UTC text."""
+    latest = None
+    for rows in history.values():
+        part = rows.select("loaded_at")
+        latest = part if latest is None else latest.unionByName(part)
+    after = F.max("loaded_at") + F.expr("INTERVAL 1 MICROSECOND")
+    return latest.agg(F.date_format(after, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
 
 
 def stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +296,7 @@ def drain_and_refresh(spark: SparkSession, data_dir: str, as_of: str | None = RE
     """
     history = _landing(spark, data_dir)
     lake = new_work_lake(spark, "drain")
-    _land_pending(spark, data_dir, lake)
+    _land_pending(spark, data_dir, lake, not_before=_after_history(history))
     landing = {
         f.table: history[f.table].unionByName(refresh.landing_table(lake, f)) for f in FEEDS
     }

@@ -65,11 +65,23 @@ def create_landing_tables(lake: Lake, database: str | None = None) -> None:
         lake.register(database, INGEST_TARGETS)
 
 
-def land_batch(batch: DataFrame, batch_id: int, lake: Lake, topics: dict[str, str] | None = None) -> None:
-    """Append one micro-batch of messages to the landing tables and the quarantine."""
+def land_batch(
+    batch: DataFrame,
+    batch_id: int,
+    lake: Lake,
+    topics: dict[str, str] | None = None,
+    not_before: str | None = None,
+) -> None:
+    """Append one micro-batch of messages to the landing tables and the quarantine.
+
+    Rows are stamped with the landing time, or ``not_before`` if the clock is
+    behind it, so newly landed rows always sort after the history they join.
+    """
     classified = classify(batch, topics).persist()
     try:
         stamp = F.current_timestamp()
+        if not_before is not None:
+            stamp = F.greatest(stamp, F.lit(not_before).cast("timestamp"))
         outputs = {f.table: landing_rows(classified, f, stamp) for f in FEEDS}
         outputs[REJECTS_TABLE] = rejected_rows(classified)
         for table, rows in outputs.items():
@@ -86,11 +98,12 @@ def start_landing(
     checkpoint: str,
     topics: dict[str, str] | None = None,
     trigger: dict | None = None,
+    not_before: str | None = None,
 ):
     """Start the landing query; ``trigger`` defaults to running until no input remains."""
     create_landing_tables(lake)
     writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, lake, topics))
+        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, lake, topics, not_before))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -102,13 +115,14 @@ def stream_to_bronze(
     lake: Lake,
     checkpoint: str,
     topics: dict[str, str] | None = None,
+    not_before: str | None = None,
 ) -> DataFrame:
     """Land every pending message, stop when none remain, and report rows per target.
 
     Returns ``target_table, rows_appended`` for the three landing tables and
     the quarantine, counting every row the query has landed there.
     """
-    query = start_landing(messages, lake, checkpoint, topics)
+    query = start_landing(messages, lake, checkpoint, topics, not_before=not_before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
