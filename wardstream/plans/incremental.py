@@ -438,6 +438,26 @@ def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets
 # KPI tables ------------------------------------------------------------------------------
 
 
+def within_days(ts: str, days: DataFrame) -> Column:
+    """A scan filter on timestamp column ``ts`` covering the ``report_date`` values of ``days``.
+
+    Reads the first and last affected day (two values) so the range reaches the
+    Parquet scan: files of long-past batches are skipped by their statistics
+    instead of being read and joined. A NULL day keeps rows with a NULL time.
+    """
+    first, last, has_null = days.agg(
+        F.min("report_date"), F.max("report_date"), F.max(F.col("report_date").isNull())
+    ).first()
+    keep = F.lit(False)
+    if first is not None:
+        start = F.lit(first).cast("timestamp")
+        end = F.date_add(F.lit(last), 1).cast("timestamp")
+        keep = (F.col(ts) >= start) & (F.col(ts) < end)
+    if has_null:
+        keep = keep | F.col(ts).isNull()
+    return keep
+
+
 def read_kpi(lake: Lake, name: str) -> DataFrame:
     return lake.read(name, GOLD_SCHEMAS[name]).select(*GOLD_COLUMNS[name])
 
@@ -448,8 +468,9 @@ def _upsert_kpi(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str]) ->
 
 def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
     """Recompute the (day, ward) rows that newly inserted bed events fall in."""
-    facts = read_facts(lake, "fact_bed_utilization").withColumn("report_date", report_date("event_ts"))
-    groups = inserted_bed_facts.select(report_date("event_ts").alias("report_date"), "ward").distinct()
+    groups = inserted_bed_facts.select(report_date("event_ts").alias("report_date"), "ward").distinct().checkpoint()
+    facts = read_facts(lake, "fact_bed_utilization").where(within_days("event_ts", groups))
+    facts = facts.withColumn("report_date", report_date("event_ts"))
     affected = stored_rows_for_keys(facts, groups, ["report_date", "ward"]).drop("report_date")
     _upsert_kpi(lake, "kpi_bed_utilization", gold.kpi_bed_utilization(affected), ["report_date", "ward"])
 
@@ -457,8 +478,9 @@ def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
 def refresh_er_kpi(lake: Lake, inserted_admission_facts: DataFrame) -> None:
     """Recompute the days that newly inserted dated emergency admissions fall in."""
     er = F.col("is_er_admission") & F.col("admit_ts").isNotNull()
-    facts = read_facts(lake, "fact_admissions").withColumn("report_date", report_date("admit_ts"))
-    days = inserted_admission_facts.where(er).select(report_date("admit_ts").alias("report_date")).distinct()
+    days = inserted_admission_facts.where(er).select(report_date("admit_ts").alias("report_date")).distinct().checkpoint()
+    facts = read_facts(lake, "fact_admissions").where(within_days("admit_ts", days))
+    facts = facts.withColumn("report_date", report_date("admit_ts"))
     affected = stored_rows_for_keys(facts, days, ["report_date"]).drop("report_date")
     _upsert_kpi(lake, "kpi_er_wait_times", gold.kpi_er_wait_times(affected), ["report_date"])
 
@@ -485,7 +507,8 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
         .distinct()
     )
     groups = groups.checkpoint()
-    in_groups = stored_rows_for_keys(dated.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"])
+    in_range = dated.where(within_days("admit_ts", groups)).withColumn("report_date", report_date("admit_ts"))
+    in_groups = stored_rows_for_keys(in_range, groups, ["report_date", "ward"])
     flags = gold.flag_readmissions(stored_rows_for_keys(dated, in_groups, ["patient_id"]))
     flags = stored_rows_for_keys(flags.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"])
     _upsert_kpi(lake, "kpi_readmission_risk", gold.readmission_counts(flags.drop("report_date")), ["report_date", "ward"])
