@@ -226,10 +226,18 @@ def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_tables(
-    spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str | None = REFRESH_TIME,
+    database: str | None = None,
+    target_root: str | None = None,
 ) -> DataFrame:
-    """Daily refresh into a new folder; with ``database``, also name the eight tables in the catalog."""
-    lake = new_work_lake(spark, "refresh")
+    """Daily refresh of the eight tables into ``target_root`` (default: a new folder).
+
+    With ``database``, the tables are also named in the catalog. Later runs of
+    ``merge_landed_since`` continue from the same ``target_root``.
+    """
+    lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "refresh")
     counts = refresh.refresh_tables(_landing(spark, data_dir), lake, as_of)
     if database:
         lake.register(database, refresh.SILVER_TABLES + refresh.GOLD_TABLES)
