@@ -133,6 +133,17 @@ def upsert_small_table(lake: Lake, name: str, rows: DataFrame, keys: Sequence[st
     lake.overwrite(rows.checkpoint(), name)
 
 
+def check_buckets(stored_touched: DataFrame, key: str, buckets: int) -> None:
+    """Fail if stored rows sit in other buckets than ``buckets`` would give them.
+
+    A merge rewrites only the buckets of touched keys, so it must hash keys the
+    way the stored table did; a different bucket count would leave old rows behind.
+    """
+    moved = stored_touched.where(F.col(KEY_BUCKET) != key_bucket(key, buckets)).limit(1).count()
+    if moved:
+        raise ValueError(f"the stored table was written with a bucket count other than {buckets}")
+
+
 def _stored_or_empty(lake: Lake, name: str, schema: T.StructType) -> DataFrame:
     if lake.exists(name):
         return lake.read(name, schema)
@@ -259,6 +270,7 @@ def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int
     schema = dim_patients_schema()
     stored = _stored_or_empty(lake, "dim_patients", schema)
     stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
+    check_buckets(stored_touched, "patient_id", buckets)
     candidates = new_rows.select(*ADMISSIONS.landing_schema().fieldNames()).unionByName(stored_touched.select("latest.*"))
     rows = _patient_rows(candidates, stored_touched, as_of, buckets)
     upsert_partitions(lake, "dim_patients", rows, ["patient_id"], KEY_BUCKET, schema)
@@ -320,6 +332,7 @@ def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame, buckets: int = DEFAULT_
     stored = _stored_or_empty(lake, "dim_diagnoses", schema)
     new_rows = new_rows.select(*DIAGNOSES.landing_schema().fieldNames())
     stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
+    check_buckets(stored_touched, "patient_id", buckets)
     rows = _diagnosis_rows(
         new_rows.unionByName(stored_touched.select("first.*")),
         new_rows.unionByName(stored_touched.select("latest.*")),
@@ -422,9 +435,9 @@ def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets
     _append_new_pairs(lake, PHYSICIAN_PATIENTS, new_rows, "patient_id", batch_id)
     _append_new_pairs(lake, PHYSICIAN_WARDS, new_rows, "ward", batch_id)
     new_activity = _activity(new_rows)
-    stored = _null_safe(
-        _stored_or_empty(lake, "dim_physicians", schema), new_activity.select("physician_id"), ["physician_id"], "left_semi"
-    ).select("physician_id", "first_activity", "last_activity")
+    stored = stored_rows_for_keys(_stored_or_empty(lake, "dim_physicians", schema), new_activity, ["physician_id"])
+    check_buckets(stored, "physician_id", buckets)
+    stored = stored.select("physician_id", "first_activity", "last_activity")
     activity = _activity(
         new_activity.select("physician_id", F.col("first_activity").alias("admit_timestamp"))
         .unionByName(new_activity.select("physician_id", F.col("last_activity").alias("admit_timestamp")))
