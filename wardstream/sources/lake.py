@@ -118,9 +118,19 @@ def work_root(spark: SparkSession) -> str:
     Spark keeps managed tables, so shared storage on a cluster) is used and set
     as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a Spark Connect session has no local context
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_wardstream_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
+        root = f"{warehouse}/_wardstream_checkpoints"
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir()
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
