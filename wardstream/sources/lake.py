@@ -132,5 +132,8 @@ def work_root(spark: SparkSession) -> str:
             context.setCheckpointDir(root)
             root = context.getCheckpointDir()
         else:
-            spark.conf.set("spark.checkpoint.dir", root)
+            try:
+                spark.conf.set("spark.checkpoint.dir", root)
+            except Exception:
+                pass  # fixed at server start; tables still go below ``root``
     return root.rstrip("/")
