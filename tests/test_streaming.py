@@ -17,7 +17,10 @@ def _split_into_files(df, folder: str, parts: int, order: str) -> None:
     """Write ``df`` as ``parts`` files, each a later range of ``order`` than the one before."""
     ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(order)))
     for p in range(1, parts + 1):
-        ranked.where(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(f"{folder}/part{p}")
+        part = ranked.where(F.col("__part") == p).drop("__part")
+        if "__pos" in part.columns:
+            part = part.drop("__pos")
+        part.coalesce(1).write.parquet(f"{folder}/part{p}")
 
 
 def test_landing_stream_resumes_without_loss_or_repeats(spark, sf_small, scratch):
@@ -55,11 +58,14 @@ def test_replayed_micro_batch_lands_once(spark, sf_small, scratch):
     assert landed == msg.decode_messages(messages, ADMISSIONS).count()
 
 
-def _maintain_in_batches(spark, data_dir, scratch, table, parts=4):
+def _maintain_in_batches(spark, data_dir, scratch, table, parts=4, order="source_offset"):
     feed = maintained.SOURCES[table]
     rows = spark.read.parquet(f"{data_dir}/{feed.table}.parquet").select(*feed.landing_schema().fieldNames())
+    if order == "file":
+        rows = rows.withColumn("__pos", F.monotonically_increasing_id())
+        order = "__pos"
     source = f"{scratch}/{table}-source"
-    _split_into_files(rows, source, parts, "source_offset")
+    _split_into_files(rows.drop("__pos") if order != "__pos" else rows, source, parts, order)
     lake = Lake(spark, f"{scratch}/{table}-lake")
     checkpoint = f"{scratch}/{table}-checkpoint"
     opts = {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"}
@@ -134,3 +140,22 @@ def test_merge_refuses_a_different_bucket_count(spark, sf_small, scratch):
     incremental.build_dim_patients(lake, rows, "2026-03-01 00:00:00", buckets=16)
     with pytest.raises(ValueError):
         incremental.merge_dim_patients(lake, rows, "2026-04-01 06:00:00", buckets=7)
+
+
+def test_copies_out_of_load_order_still_keep_the_first_loaded(spark, scratch):
+    """The odd tables store rows out of load order; fed in that order, batches
+    bring later-loaded copies before earlier ones."""
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    _same(_maintain_in_batches(spark, odd, scratch, "fact_admissions", order="file"), jobs.fact_admissions(spark, odd))
+    _same(
+        _maintain_in_batches(spark, odd, scratch, "kpi_readmission_risk", order="file"),
+        jobs.kpi_readmission_risk(spark, odd),
+    )
+    _same(
+        _maintain_in_batches(spark, odd, scratch, "kpi_bed_utilization", order="file"),
+        jobs.kpi_bed_utilization(spark, odd),
+    )

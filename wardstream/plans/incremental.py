@@ -8,9 +8,12 @@ jobs, which call them once per micro-batch.
 Storage layout of the maintained tables:
 
 * Facts are partitioned by ``landed_batch``, the run (or micro-batch) that
-  inserted them. A merge finds new events by an anti-join against every *other*
-  batch and overwrites its own partition, so replaying a batch after a failure
-  writes the same rows again instead of losing or doubling them.
+  inserted them, and keep the load time and offset of the copy they hold. A
+  merge compares new copies with every *other* batch and overwrites its own
+  partition, so replaying a batch after a failure writes the same rows again
+  instead of losing or doubling them. A new copy loaded before the stored one
+  (copies arriving out of load order) replaces it, rewriting only the batch
+  partitions that held the replaced events.
 * Dimensions keep, beside their documented columns, the landing row(s) that won
   (``latest``, and ``first`` for diagnoses) as struct columns, so a merge compares
   new rows with the stored winners instead of re-reading history. They are
@@ -124,12 +127,25 @@ def upsert_partitions(
     lake.replace_partitions(rows.repartition(partition_col).checkpoint(), name, [partition_col])
 
 
-def upsert_small_table(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> None:
-    """Replace the stored rows with the keys of ``rows`` in a table small enough to rewrite whole."""
+def upsert_small_table(
+    lake: Lake,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: T.StructType,
+    replaced: DataFrame | None = None,
+) -> None:
+    """Replace stored rows in a table small enough to rewrite whole.
+
+    Stored rows whose keys appear in ``replaced`` (default: the keys of
+    ``rows``) are dropped and ``rows`` added, so a group that no longer has any
+    input disappears rather than keeping its old values.
+    """
     rows = rows.select(*schema.fieldNames())
     if lake.exists(name):
         stored = lake.read(name, schema).select(*schema.fieldNames())
-        rows = _null_safe(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
+        gone = (replaced if replaced is not None else rows).select(*keys)
+        rows = _null_safe(stored, gone, keys, "left_anti").unionByName(rows)
     lake.overwrite(rows.checkpoint(), name)
 
 
@@ -170,9 +186,23 @@ FACT_SCHEMAS = {
 }
 
 
+# Load order of the copy a fact holds, stored beside it.
+KEPT_ORDER = ("loaded_at", "source_offset")
+OLD_VERSION = "is_old_version"
+
+
 def fact_schema(name: str) -> T.StructType:
-    """Stored schema of a maintained fact table: its columns, then the inserting batch."""
-    return _schema_with(FACT_SCHEMAS[name], {LANDED_BATCH: T.LongType()})
+    """Stored schema of a maintained fact table: its columns, the kept copy's load
+    order, then the inserting batch."""
+    return _schema_with(
+        FACT_SCHEMAS[name],
+        {"loaded_at": T.TimestampType(), "source_offset": T.LongType(), LANDED_BATCH: T.LongType()},
+    )
+
+
+def _typed_facts(name: str, kept: DataFrame) -> DataFrame:
+    feed, typed, cols = FACT_TABLES[name]
+    return typed(kept, keep=KEPT_ORDER)
 
 
 def read_facts(lake: Lake, name: str) -> DataFrame:
@@ -181,31 +211,57 @@ def read_facts(lake: Lake, name: str) -> DataFrame:
 
 
 def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> DataFrame:
-    """Insert the first-loaded copy of each event not stored yet; return the inserted facts.
-
-    Copies of events already stored change nothing: landing tables only grow,
-    so a stored copy was loaded before any later one. Events are compared with
-    every stored batch except ``batch_id`` itself, which is rewritten whole, so
-    running the same batch again gives the same table.
+    """Fold new landing rows into a fact table; return the facts whose KPI groups changed.
+
+    Each new event's first-loaded copy is inserted. For an event already
+    stored, the new copy replaces the stored one only if it was loaded earlier
+    (by load time, then offset); landing tables are appended in load order, so
+    normally a stored copy stays. Events are compared with every stored batch
+    except ``batch_id`` itself, which is rewritten whole, so running the same
+    batch again gives the same table.
+
+    The result holds the inserted facts and, for replaced events, the old
+    versions too, flagged by ``is_old_version``, so KPI refreshes can recount
+    the groups the old versions left.
     """
     feed, typed, cols = FACT_TABLES[name]
     schema = fact_schema(name)
-    stored_keys = _stored_or_empty(lake, name, schema).where(
-        F.col(LANDED_BATCH) != F.lit(batch_id)
-    ).select("event_id")
+    stored = _stored_or_empty(lake, name, schema)
+    others = stored.where(F.col(LANDED_BATCH) != F.lit(batch_id))
     candidates = first_loaded(new_rows.select(*feed.landing_schema().fieldNames()))
-    already = stored_rows_for_keys(stored_keys, new_rows, ["event_id"])
-    inserts = _null_safe(candidates, already, ["event_id"], "left_anti")
-    facts = typed(inserts).select(*cols).withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
-    lake.replace_partitions(facts.checkpoint(), name, [LANDED_BATCH])
-    return lake.read(name, schema).where(F.col(LANDED_BATCH) == F.lit(batch_id)).select(*cols)
+    hits = stored_rows_for_keys(others, new_rows, ["event_id"]).checkpoint()
+    prior = hits.select(
+        "event_id", F.struct(*KEPT_ORDER).alias("__prior_order"), F.col(LANDED_BATCH).alias("__prior_batch")
+    )
+    joined = _null_safe(candidates, prior, ["event_id"], "left")
+    earlier = F.struct(*KEPT_ORDER) < F.col("__prior_order")
+    winners = joined.where(F.col("__prior_batch").isNull() | earlier)
+    replaced_keys = joined.where(F.col("__prior_batch").isNotNull() & earlier).select("event_id").checkpoint()
+
+    old_versions = None
+    if replaced_keys.count() > 0:
+        old_versions = stored_rows_for_keys(hits, replaced_keys, ["event_id"]).checkpoint()
+        batches = F.broadcast(old_versions.select(LANDED_BATCH).distinct())
+        kept = _null_safe(stored.join(batches, LANDED_BATCH, "left_semi"), replaced_keys, ["event_id"], "left_anti")
+        lake.replace_partitions(kept.select(*schema.fieldNames()).checkpoint(), name, [LANDED_BATCH])
+
+    facts = _typed_facts(name, winners.select(*feed.landing_schema().fieldNames()))
+    facts = facts.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
+    lake.replace_partitions(facts.select(*schema.fieldNames()).checkpoint(), name, [LANDED_BATCH])
+    changed = lake.read(name, schema).where(F.col(LANDED_BATCH) == F.lit(batch_id)).select(
+        *cols, F.lit(False).alias(OLD_VERSION)
+    )
+    if old_versions is not None:
+        changed = changed.unionByName(old_versions.select(*cols, F.lit(True).alias(OLD_VERSION)))
+    return changed
 
 
 def build_facts(lake: Lake, name: str, landing: DataFrame, batch_id: int = 0) -> None:
     """Write a maintained fact table from all landed rows, replacing what was there."""
-    feed, typed, cols = FACT_TABLES[name]
-    facts = typed(first_loaded(landing.select(*feed.landing_schema().fieldNames())))
-    lake.overwrite(facts.select(*cols).withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")), name, [LANDED_BATCH])
+    feed = FACT_TABLES[name][0]
+    facts = _typed_facts(name, first_loaded(landing.select(*feed.landing_schema().fieldNames())))
+    facts = facts.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
+    lake.overwrite(facts.select(*fact_schema(name).fieldNames()), name, [LANDED_BATCH])
 
 
 # Patient dimension (type 1) ------------------------------------------------------------
@@ -475,8 +531,9 @@ def read_kpi(lake: Lake, name: str) -> DataFrame:
     return lake.read(name, GOLD_SCHEMAS[name]).select(*GOLD_COLUMNS[name])
 
 
-def _upsert_kpi(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    upsert_small_table(lake, name, rows, keys, GOLD_SCHEMAS[name])
+def _upsert_kpi(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str], groups: DataFrame) -> None:
+    """Replace the KPI rows of the affected ``groups`` with their recount ``rows``."""
+    upsert_small_table(lake, name, rows, keys, GOLD_SCHEMAS[name], replaced=groups)
 
 
 def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
@@ -485,7 +542,7 @@ def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
     facts = read_facts(lake, "fact_bed_utilization").where(within_days("event_ts", groups))
     facts = facts.withColumn("report_date", report_date("event_ts"))
     affected = stored_rows_for_keys(facts, groups, ["report_date", "ward"]).drop("report_date")
-    _upsert_kpi(lake, "kpi_bed_utilization", gold.kpi_bed_utilization(affected), ["report_date", "ward"])
+    _upsert_kpi(lake, "kpi_bed_utilization", gold.kpi_bed_utilization(affected), ["report_date", "ward"], groups)
 
 
 def refresh_er_kpi(lake: Lake, inserted_admission_facts: DataFrame) -> None:
@@ -495,7 +552,7 @@ def refresh_er_kpi(lake: Lake, inserted_admission_facts: DataFrame) -> None:
     facts = read_facts(lake, "fact_admissions").where(within_days("admit_ts", days))
     facts = facts.withColumn("report_date", report_date("admit_ts"))
     affected = stored_rows_for_keys(facts, days, ["report_date"]).drop("report_date")
-    _upsert_kpi(lake, "kpi_er_wait_times", gold.kpi_er_wait_times(affected), ["report_date"])
+    _upsert_kpi(lake, "kpi_er_wait_times", gold.kpi_er_wait_times(affected), ["report_date"], days)
 
 
 def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) -> None:
@@ -507,16 +564,23 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
     them, flagged against its own patient's history.
     """
     dated = read_facts(lake, "fact_admissions").where(F.col("admit_ts").isNotNull())
-    new_dated = inserted_admission_facts.where(F.col("admit_ts").isNotNull())
-    new_ids = new_dated.select("event_id", F.lit(True).alias("is_new"))
-    patients = new_dated.select("patient_id").distinct()
+    changed = inserted_admission_facts.where(F.col("admit_ts").isNotNull())
+    if OLD_VERSION not in changed.columns:
+        changed = changed.withColumn(OLD_VERSION, F.lit(False))
+    new_ids = changed.where(~F.col(OLD_VERSION)).select("event_id", F.lit(True).alias("is_new"))
+    # A replaced admission moved within its patient's history: recount all of that patient.
+    moved = changed.where(F.col(OLD_VERSION)).select("patient_id", F.lit(True).alias("moved")).distinct()
+    patients = changed.select("patient_id").distinct()
     history = stored_rows_for_keys(dated, patients, ["patient_id"])
-    marked = _null_safe(history, new_ids, ["event_id"], "left").withColumn("is_new", F.coalesce("is_new", F.lit(False)))
+    marked = _null_safe(history, new_ids, ["event_id"], "left")
+    marked = _null_safe(marked, moved, ["patient_id"], "left")
+    marked = marked.withColumn("is_new", F.coalesce("is_new", F.lit(False)) | F.coalesce("moved", F.lit(False)))
     bucket = F.floor(F.unix_timestamp("admit_ts") / F.lit(3600))
     marked = previous_value(marked, "patient_id", ["admit_ts", "event_id"], "is_new", "prev_is_new", bucket)
     groups = (
         marked.where(F.col("is_new") | F.coalesce(F.col("prev_is_new"), F.lit(False)))
         .select(report_date("admit_ts").alias("report_date"), "ward")
+        .unionByName(changed.select(report_date("admit_ts").alias("report_date"), "ward"))
         .distinct()
     )
     groups = groups.checkpoint()
@@ -524,7 +588,8 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
     in_groups = stored_rows_for_keys(in_range, groups, ["report_date", "ward"])
     flags = gold.flag_readmissions(stored_rows_for_keys(dated, in_groups, ["patient_id"]))
     flags = stored_rows_for_keys(flags.withColumn("report_date", report_date("admit_ts")), groups, ["report_date", "ward"])
-    _upsert_kpi(lake, "kpi_readmission_risk", gold.readmission_counts(flags.drop("report_date")), ["report_date", "ward"])
+    counts = gold.readmission_counts(flags.drop("report_date"))
+    _upsert_kpi(lake, "kpi_readmission_risk", counts, ["report_date", "ward"], groups)
 
 
 KPI_REFRESHERS: dict[str, tuple[str, Callable[[Lake, DataFrame], None]]] = {

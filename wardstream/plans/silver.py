@@ -41,8 +41,8 @@ def run_time(as_of: dt.datetime | str | None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def admission_fact_columns(rows: DataFrame, er_ward: str = ER_WARD) -> DataFrame:
-    """Typed admission columns for landed rows (no de-duplication)."""
+def admission_fact_columns(rows: DataFrame, er_ward: str = ER_WARD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed admission columns for landed rows (no de-duplication), plus any ``keep`` columns."""
     admit = parse_event_time("admit_timestamp")
     discharge = parse_event_time("discharge_ts")
     return rows.select(
@@ -51,15 +51,17 @@ def admission_fact_columns(rows: DataFrame, er_ward: str = ER_WARD) -> DataFrame
         discharge.alias("discharge_ts"),
         elapsed_hours(admit, discharge).alias("length_of_stay_hours"),
         (F.col("ward") == F.lit(er_ward)).alias("is_er_admission"),
+        *keep,
     )
 
 
-def bed_fact_columns(rows: DataFrame) -> DataFrame:
-    """Typed bed event columns for landed rows (no de-duplication)."""
+def bed_fact_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bed event columns for landed rows (no de-duplication), plus any ``keep`` columns."""
     return rows.select(
         "event_id", "bed_id", "ward", "status", "patient_id",
         parse_event_time("event_timestamp").alias("event_ts"),
         flag_to_int(F.col("status") == F.lit(OCCUPIED)).alias("is_occupied"),
+        *keep,
     )
 
 
