@@ -21,6 +21,7 @@ from wardstream.functions.columns import (
     report_date,
     round_one_decimal,
 )
+from wardstream.operators.keyed import first_per_key
 from wardstream.operators.sequence import previous_value
 
 AVAILABLE = "AVAILABLE"
@@ -197,14 +198,23 @@ def readmission_risk_for_range(
     """Readmission KPI rows for days in [first_day, last_day], optionally some wards.
 
     Flags look back over all earlier admissions; the range and ward filters
-    apply only after the look-back, so filtering never changes a flag.
-    Admissions after the range cannot be anyone's predecessor inside it, so
-    they are dropped before the look-back.
+    apply only after the look-back, so filtering never changes a flag. An
+    admission in the range looks back only to the admission right before it,
+    so the history before the range is cut to each patient's latest admission
+    (a per-patient top-1, limited before its shuffle), and admissions after the
+    range are dropped: the look-back then runs over the range alone.
     """
     first = F.lit(str(first_day)).cast("date")
     last = F.lit(str(last_day)).cast("date")
-    upto = admission_facts.where(report_date("admit_ts") <= last)
-    kpi = readmission_counts(flag_readmissions(upto, days))
+    dated = admission_facts.where(F.col("admit_ts").isNotNull())
+    day = report_date("admit_ts")
+    in_range = dated.where((day >= first) & (day <= last))
+    before = first_per_key(
+        dated.where(day < first),
+        ["patient_id"],
+        [F.col("admit_ts").desc(), F.col("event_id").desc_nulls_last()],
+    )
+    kpi = readmission_counts(flag_readmissions(in_range.unionByName(before), days))
     kpi = kpi.where((F.col("report_date") >= first) & (F.col("report_date") <= last))
     if wards is not None:
         kpi = kpi.where(F.col("ward").isin(list(wards)))
