@@ -43,10 +43,12 @@ def elapsed(start, end, unit_seconds: int) -> Column:
 
 
 def elapsed_hours(start, end) -> Column:
+    """Whole-second elapsed time in hours."""
     return elapsed(start, end, SECONDS_PER_HOUR)
 
 
 def elapsed_days(start, end) -> Column:
+    """Whole-second elapsed time in days."""
     return elapsed(start, end, SECONDS_PER_DAY)
 
 

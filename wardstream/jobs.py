@@ -72,22 +72,27 @@ def _messages(spark, data_dir) -> DataFrame:
 
 
 def fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per admission event, the first-loaded copy of each."""
     return silver.fact_admissions(_admissions(spark, data_dir))
 
 
 def fact_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per bed status event, the first-loaded copy of each."""
     return silver.fact_bed_utilization(_bed_events(spark, data_dir))
 
 
 def dim_patients(spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME) -> DataFrame:
+    """Each patient's demographics from their newest admission row, stamped ``as_of``."""
     return silver.dim_patients(_admissions(spark, data_dir), as_of)
 
 
 def dim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's first-ever diagnosis code beside the latest one."""
     return silver.dim_diagnoses(_diagnoses(spark, data_dir))
 
 
 def dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per physician: distinct patients and wards, first and last admission time text."""
     return silver.dim_physicians(_admissions(spark, data_dir))
 
 
@@ -95,18 +100,22 @@ def dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and ward: beds seen, occupied events, their share, beds seen available."""
     return gold.kpi_bed_utilization(fact_bed_utilization(spark, data_dir))
 
 
 def kpi_er_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day: emergency stay count, mean, median, p90 and stays over 24 hours."""
     return gold.kpi_er_wait_times(fact_admissions(spark, data_dir))
 
 
 def flag_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dated admission: the previous discharge, the gap in days and the 30-day flag."""
     return gold.flag_readmissions(fact_admissions(spark, data_dir))
 
 
 def kpi_readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day and ward: admissions, 30-day readmissions and their rate."""
     return gold.kpi_readmission_risk(fact_admissions(spark, data_dir))
 
 
@@ -117,6 +126,7 @@ def readmission_risk_for_range(
     last_day: str = REPORT_LAST_DAY,
     wards: list[str] | None = None,
 ) -> DataFrame:
+    """The readmission KPI for days in a range (and wards), flagged against all history."""
     return gold.readmission_risk_for_range(fact_admissions(spark, data_dir), first_day, last_day, wards)
 
 
@@ -124,28 +134,34 @@ def readmission_risk_for_range(
 
 
 def bed_utilization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bed utilization, newest day first, fullest ward first."""
     return reports.bed_utilization_report(kpi_bed_utilization(spark, data_dir))
 
 
 def er_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency stay statistics, newest day first."""
     return reports.er_wait_report(kpi_er_wait_times(spark, data_dir))
 
 
 def readmission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission risk, newest day first, highest rate first."""
     return reports.readmission_report(kpi_readmission_risk(spark, data_dir))
 
 
 def latest_bed_kpi_rows(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_LATEST_ROWS) -> DataFrame:
+    """The ``n`` newest bed utilization rows."""
     return reports.latest_kpi_rows(kpi_bed_utilization(spark, data_dir), n)
 
 
 def latest_er_kpi_rows(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_LATEST_ROWS) -> DataFrame:
+    """The ``n`` newest emergency stay rows."""
     return reports.latest_kpi_rows(kpi_er_wait_times(spark, data_dir), n)
 
 
 def latest_readmission_kpi_rows(
     spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_LATEST_ROWS
 ) -> DataFrame:
+    """The ``n`` newest readmission rows."""
     return reports.latest_kpi_rows(kpi_readmission_risk(spark, data_dir), n)
 
 
@@ -157,22 +173,27 @@ def _landing(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def bronze_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing table: rows, ids, repeats, identical rows and unusable event times."""
     return quality.bronze_quality_summary(_landing(spark, data_dir))
 
 
 def conflicting_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events landed more than once whose copies differ in message text."""
     return quality.conflicting_event_copies(_landing(spark, data_dir))
 
 
 def diagnosis_category_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis events whose stated category is not the code up to its dot."""
     return quality.diagnosis_category_mismatches(_diagnoses(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing table and event day: rows, rows over a day late, longest delay."""
     return quality.late_arrival_profile(_landing(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows of the bus messages and the three landing tables."""
     names = (MESSAGES_TABLE, ADMISSIONS.table, BED_EVENTS.table, DIAGNOSES.table)
     return _source(spark, data_dir).row_counts(names)
 
@@ -181,18 +202,22 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus message with the feed its topic names, or NULL."""
     return msg.route_by_topic(_messages(spark, data_dir))
 
 
 def decode_admission_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted admission messages as landing rows."""
     return msg.decode_messages(_messages(spark, data_dir), ADMISSIONS)
 
 
 def decode_bed_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted bed status messages as landing rows."""
     return msg.decode_messages(_messages(spark, data_dir), BED_EVENTS)
 
 
 def decode_diagnosis_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted diagnosis messages as landing rows."""
     return msg.decode_messages(_messages(spark, data_dir), DIAGNOSES)
 
 
@@ -216,10 +241,12 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_tables(spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME) -> DataFrame:
+    """Overwrite the five cleaned tables in a new folder; return their stored row counts."""
     return refresh.build_silver_tables(_landing(spark, data_dir), new_work_lake(spark, "silver"), as_of)
 
 
 def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the three KPI tables in a new folder; return their stored row counts."""
     return refresh.build_gold_tables(
         fact_admissions(spark, data_dir), fact_bed_utilization(spark, data_dir), new_work_lake(spark, "gold")
     )
@@ -333,32 +360,40 @@ def _maintain(spark: SparkSession, data_dir: str, table: str, as_of=None) -> Dat
 
 
 def stream_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an admission fact table current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "fact_admissions")
 
 
 def stream_fact_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a bed event fact table current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "fact_bed_utilization")
 
 
 def stream_dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the patient dimension current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "dim_patients")
 
 
 def stream_dim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the diagnosis dimension current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "dim_diagnoses")
 
 
 def stream_dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep physician activity current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "dim_physicians")
 
 
 def stream_kpi_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep bed utilization current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "kpi_bed_utilization")
 
 
 def stream_kpi_er_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep emergency stay statistics current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "kpi_er_wait_times")
 
 
 def stream_kpi_readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep readmission risk current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "kpi_readmission_risk")

@@ -21,10 +21,12 @@ LOAD_ORDER = ("loaded_at", "source_offset", "raw_json")
 
 
 def asc(c: str) -> Column:
+    """Ascending, NULLs last."""
     return F.col(c).asc_nulls_last()
 
 
 def desc(c: str) -> Column:
+    """Descending, NULLs last."""
     return F.col(c).desc_nulls_last()
 
 

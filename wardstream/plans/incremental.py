@@ -268,6 +268,7 @@ def build_facts(lake: Lake, name: str, landing: DataFrame, batch_id: int = 0) ->
 
 
 def dim_patients_schema() -> T.StructType:
+    """Stored patient dimension: its columns, the winning landing row, the key bucket."""
     base = T.StructType(
         [
             T.StructField("patient_id", T.StringType()),
@@ -282,6 +283,7 @@ def dim_patients_schema() -> T.StructType:
 
 
 def read_dim_patients(lake: Lake) -> DataFrame:
+    """The stored patient dimension with its documented columns."""
     return lake.read("dim_patients", dim_patients_schema()).select(*silver.DIM_PATIENTS_COLUMNS)
 
 
@@ -313,6 +315,7 @@ def _patient_rows(candidates: DataFrame, stored: DataFrame | None, as_of, bucket
 
 
 def build_dim_patients(lake: Lake, landing: DataFrame, as_of=None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the patient dimension from all landed rows, replacing what was there."""
     rows = _patient_rows(landing, None, as_of, buckets)
     lake.overwrite(rows.repartition(KEY_BUCKET), "dim_patients", [KEY_BUCKET])
 
@@ -336,6 +339,7 @@ def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int
 
 
 def dim_diagnoses_schema() -> T.StructType:
+    """Stored diagnosis dimension: its columns, the first and latest landing rows, the key bucket."""
     base = T.StructType(
         [
             T.StructField("patient_id", T.StringType()),
@@ -352,6 +356,7 @@ def dim_diagnoses_schema() -> T.StructType:
 
 
 def read_dim_diagnoses(lake: Lake) -> DataFrame:
+    """The stored diagnosis dimension with its documented columns."""
     return lake.read("dim_diagnoses", dim_diagnoses_schema()).select(*silver.DIM_DIAGNOSES_COLUMNS)
 
 
@@ -377,6 +382,7 @@ def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame, b
 
 
 def build_dim_diagnoses(lake: Lake, landing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the diagnosis dimension from all landed rows, replacing what was there."""
     rows = _diagnosis_rows(landing, landing, buckets)
     lake.overwrite(rows.repartition(KEY_BUCKET), "dim_diagnoses", [KEY_BUCKET])
 
@@ -418,6 +424,7 @@ PAIR_SCHEMAS = {
 
 
 def dim_physicians_schema() -> T.StructType:
+    """Stored physician dimension: its columns and the key bucket."""
     base = T.StructType(
         [
             T.StructField("physician_id", T.StringType()),
@@ -431,6 +438,7 @@ def dim_physicians_schema() -> T.StructType:
 
 
 def read_dim_physicians(lake: Lake) -> DataFrame:
+    """The stored physician dimension with its documented columns."""
     return lake.read("dim_physicians", dim_physicians_schema()).select(*silver.DIM_PHYSICIANS_COLUMNS)
 
 
@@ -472,6 +480,7 @@ def _activity(rows: DataFrame) -> DataFrame:
 
 
 def build_dim_physicians(lake: Lake, landing: DataFrame, batch_id: int = 0, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the physician pair tables and dimension from all landed rows."""
     for table, other in ((PHYSICIAN_PATIENTS, "patient_id"), (PHYSICIAN_WARDS, "ward")):
         pairs = landing.where(F.col(other).isNotNull()).select("physician_id", other).distinct()
         lake.overwrite(pairs.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")), table, [LANDED_BATCH])
@@ -528,6 +537,7 @@ def within_days(ts: str, days: DataFrame) -> Column:
 
 
 def read_kpi(lake: Lake, name: str) -> DataFrame:
+    """A stored KPI table with its documented columns."""
     return lake.read(name, GOLD_SCHEMAS[name]).select(*GOLD_COLUMNS[name])
 
 

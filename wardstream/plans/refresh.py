@@ -25,6 +25,7 @@ def landing_table(lake: Lake, feed: Feed) -> DataFrame:
 
 
 def landing_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The three landing tables of a folder, by table name."""
     return {f.table: landing_table(lake, f) for f in FEEDS}
 
 
@@ -39,6 +40,7 @@ def write_silver(landing: dict[str, DataFrame], out: Lake, as_of=None) -> None:
 
 
 def write_gold(admission_facts: DataFrame, bed_facts: DataFrame, out: Lake) -> None:
+    """Overwrite the three KPI tables from the fact tables."""
     kpis = {
         "kpi_bed_utilization": gold.kpi_bed_utilization(bed_facts),
         "kpi_er_wait_times": gold.kpi_er_wait_times(admission_facts),

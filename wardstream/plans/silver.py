@@ -113,6 +113,7 @@ def diagnosis_first_order() -> list[Column]:
 
 
 def latest_diagnosis(bronze_diagnoses: DataFrame) -> DataFrame:
+    """Each patient's latest diagnosis record as the current columns."""
     latest = first_per_key(bronze_diagnoses, ["patient_id"], diagnosis_latest_order())
     return latest.select(
         "patient_id",
@@ -124,6 +125,7 @@ def latest_diagnosis(bronze_diagnoses: DataFrame) -> DataFrame:
 
 
 def first_diagnosis(bronze_diagnoses: DataFrame) -> DataFrame:
+    """Each patient's first-ever diagnosis code."""
     first = first_per_key(bronze_diagnoses, ["patient_id"], diagnosis_first_order())
     return first.select("patient_id", F.col("diagnosis_code").alias("original_diagnosis_code"))
 

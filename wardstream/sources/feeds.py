@@ -108,6 +108,7 @@ FEEDS: tuple[Feed, ...] = (ADMISSIONS, BED_EVENTS, DIAGNOSES)
 
 
 def feed_named(name: str) -> Feed:
+    """The feed called ``name`` (admissions, bed_events or diagnoses)."""
     for f in FEEDS:
         if f.name == name:
             return f

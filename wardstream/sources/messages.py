@@ -133,6 +133,7 @@ def decode_messages(
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Classified messages that cannot land, in quarantine columns."""
     return classified.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", "value"
     )
