@@ -152,3 +152,13 @@ def test_event_time_parsing_is_strict(spark):
     assert got[0] == dt.datetime(2025, 10, 1, 10, 0)
     assert got[1] == dt.datetime(2025, 10, 1, 10, 0, 0, 123456)
     assert got[2:] == [None] * 7
+
+
+def test_range_report_filters_wards_after_the_look_back(admissions):
+    facts = silver.fact_admissions(admissions)
+    rows = [tuple(r) for r in gold.readmission_risk_for_range(facts, "2024-01-01", "2024-12-31", wards=["ICU"]).collect()]
+    assert sorted(rows) == [
+        (dt.date(2024, 1, 2), "ICU", 2, 1, 50.0),
+        (dt.date(2024, 2, 1), "ICU", 1, 1, 100.0),
+        (dt.date(2024, 3, 6), "ICU", 1, 0, 0.0),
+    ]
