@@ -627,7 +627,9 @@ def merge_and_refresh_kpi(lake: Lake, name: str, new_rows: DataFrame, batch_id:
     refresher(lake, inserted)
 
 
-def merge_landed(lake: Lake, landing: dict[str, DataFrame], batch_id: int, as_of=None) -> None:
+def merge_landed(
+    lake: Lake, landing: dict[str, DataFrame], batch_id: int, as_of=None, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Fold rows landed since the last run into all eight maintained tables.
 
     ``landing`` holds only the new rows of each landing table. Facts go first,
@@ -637,9 +639,9 @@ def merge_landed(lake: Lake, landing: dict[str, DataFrame], batch_id: int, as_of
     admissions = landing[ADMISSIONS.table]
     inserted_admissions = merge_facts(lake, "fact_admissions", admissions, batch_id)
     inserted_beds = merge_facts(lake, "fact_bed_utilization", landing[BED_EVENTS.table], batch_id)
-    merge_dim_patients(lake, admissions, as_of)
-    merge_dim_diagnoses(lake, landing[DIAGNOSES.table])
-    merge_dim_physicians(lake, admissions, batch_id)
+    merge_dim_patients(lake, admissions, as_of, buckets)
+    merge_dim_diagnoses(lake, landing[DIAGNOSES.table], buckets)
+    merge_dim_physicians(lake, admissions, batch_id, buckets)
     refresh_bed_kpi(lake, inserted_beds)
     refresh_er_kpi(lake, inserted_admissions)
     refresh_readmission_kpi(lake, inserted_admissions)

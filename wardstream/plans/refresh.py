@@ -29,12 +29,18 @@ def landing_tables(lake: Lake) -> dict[str, DataFrame]:
     return {f.table: landing_table(lake, f) for f in FEEDS}
 
 
-def write_silver(landing: dict[str, DataFrame], out: Lake, as_of=None) -> None:
-    """Write the five cleaned tables in the layout incremental merges continue from."""
+def write_silver(
+    landing: dict[str, DataFrame], out: Lake, as_of=None, buckets: int = incremental.DEFAULT_BUCKETS
+) -> None:
+    """Write the five cleaned tables in the layout incremental merges continue from.
+
+    ``buckets`` is the number of key hash buckets of the dimensions; later
+    merges must use the same number.
+    """
     admissions = landing[ADMISSIONS.table]
-    incremental.build_dim_patients(out, admissions, as_of)
-    incremental.build_dim_diagnoses(out, landing[DIAGNOSES.table])
-    incremental.build_dim_physicians(out, admissions)
+    incremental.build_dim_patients(out, admissions, as_of, buckets)
+    incremental.build_dim_diagnoses(out, landing[DIAGNOSES.table], buckets)
+    incremental.build_dim_physicians(out, admissions, buckets=buckets)
     incremental.build_facts(out, "fact_admissions", admissions)
     incremental.build_facts(out, "fact_bed_utilization", landing[BED_EVENTS.table])
 
@@ -50,13 +56,15 @@ def write_gold(admission_facts: DataFrame, bed_facts: DataFrame, out: Lake) -> N
         out.overwrite(rows.select(*GOLD_SCHEMAS[name].fieldNames()), name)
 
 
-def build_silver_tables(landing: dict[str, DataFrame], out: Lake, as_of=None) -> DataFrame:
+def build_silver_tables(
+    landing: dict[str, DataFrame], out: Lake, as_of=None, buckets: int = incremental.DEFAULT_BUCKETS
+) -> DataFrame:
     """Overwrite the five cleaned tables from the landing tables; return stored row counts.
 
     A rerun after a failure repairs partial writes, since each table is
     rewritten whole from the landing tables.
     """
-    write_silver(landing, out, as_of)
+    write_silver(landing, out, as_of, buckets)
     return out.row_counts(SILVER_TABLES)
 
 
@@ -66,7 +74,13 @@ def build_gold_tables(admission_facts: DataFrame, bed_facts: DataFrame, out: Lak
     return out.row_counts(GOLD_TABLES)
 
 
-def refresh_tables(landing: dict[str, DataFrame], out: Lake, as_of=None, retries: int = 1) -> DataFrame:
+def refresh_tables(
+    landing: dict[str, DataFrame],
+    out: Lake,
+    as_of=None,
+    retries: int = 1,
+    buckets: int = incremental.DEFAULT_BUCKETS,
+) -> DataFrame:
     """Cleaned tables, then KPI tables from the stored facts; eight stored row counts.
 
     KPI tables start only after all five cleaned tables are written. A failed
@@ -76,7 +90,7 @@ def refresh_tables(landing: dict[str, DataFrame], out: Lake, as_of=None, retries
     attempt = 0
     while True:
         try:
-            write_silver(landing, out, as_of)
+            write_silver(landing, out, as_of, buckets)
             write_gold(
                 incremental.read_facts(out, "fact_admissions"),
                 incremental.read_facts(out, "fact_bed_utilization"),
