@@ -35,7 +35,9 @@ def read_message_stream(
 
     ``fmt='kafka'`` subscribes to a broker (pass ``kafka.bootstrap.servers`` and
     ``subscribe`` or ``subscribePattern`` in ``options``); any file format reads
-    a folder of message files with the envelope columns.
+    a folder of message files with the envelope columns. Bound the size of a
+    micro-batch with ``maxOffsetsPerTrigger`` (Kafka) or ``maxFilesPerTrigger``
+    (files), so a backlog lands in several batches instead of one huge one.
     """
     reader = spark.readStream.format(fmt)
     opts = dict(options or {})
