@@ -159,3 +159,9 @@ def test_copies_out_of_load_order_still_keep_the_first_loaded(spark, scratch):
         _maintain_in_batches(spark, odd, scratch, "kpi_bed_utilization", order="file"),
         jobs.kpi_bed_utilization(spark, odd),
     )
+
+
+def test_refreshed_tables_are_named_in_the_catalog(spark, sf_small):
+    counts = {r.table_name: r.row_count for r in jobs.refresh_tables(spark, sf_small, database="hospital_refresh").collect()}
+    for name, n in counts.items():
+        assert spark.table(f"hospital_refresh.{name}").count() == n, name
