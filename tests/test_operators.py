@@ -57,5 +57,7 @@ def test_first_loaded_is_order_independent(spark):
 def test_top1_is_limited_before_the_shuffle(spark):
     df = spark.createDataFrame(_skewed_rows(200), "k string, t timestamp, id string, v timestamp").withColumnsRenamed(
         {"k": "event_id", "t": "loaded_at"}).withColumn("source_offset", F.lit(1)).withColumn("raw_json", F.lit("{}"))
-    plan = first_loaded(df)._jdf.queryExecution().executedPlan().toString()
+    from tests.test_plans import physical_plan
+
+    plan = physical_plan(first_loaded(df))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -3,6 +3,9 @@ do not depend on row order, partitioning or exact repeats."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +24,11 @@ READ_ONLY_JOBS = [
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text that ``explain()`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
