@@ -43,13 +43,10 @@ class Feed:
 
     def landing_schema(self) -> T.StructType:
         """Schema of the feed's landing table: event fields plus the audit columns."""
+        audit_types = {"raw_json": T.StringType(), "loaded_at": T.TimestampType(), "source_offset": T.LongType()}
         return T.StructType(
             list(self.event_schema().fields)
-            + [
-                T.StructField("raw_json", T.StringType(), True),
-                T.StructField("loaded_at", T.TimestampType(), True),
-                T.StructField("source_offset", T.LongType(), True),
-            ]
+            + [T.StructField(c, audit_types[c], True) for c in AUDIT_COLUMNS]
         )
 
 
