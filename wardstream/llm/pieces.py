@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,7 +30,7 @@ UNIT = re.compile(f"{MARK}*[^{MARK}\\x00-\\x1F]+|{MARK}+|[\\x00-\\x1F]")
 #: The same units, as Spark's regular expressions write them.
 UNIT_SQL = f"{MARK}*[^{MARK}\\x00-\\x1F]+|{MARK}+|[\\x00-\\x1F]"
 #: Words that are broadcast with their ids, some 40 bytes each.
-COMMON_WORDS = 300_000
+COMMON_WORDS = 200_000
 LONGEST_COMMON = 40
 
 
@@ -72,6 +73,15 @@ def _pieces(content: bytes) -> Pieces:
     return Pieces(content)
 
 
+@lru_cache(1)
+def _table(stream: bytes) -> dict[str, bytes]:
+    """The ids of each word as 32-bit integers in a row."""
+    rows = pa.ipc.open_stream(stream).read_all().combine_chunks()
+    ids = rows["ids"].combine_chunks()
+    flat, at = ids.values.to_numpy().astype(np.int32).tobytes(), ids.offsets.to_pylist()
+    return {w: flat[4 * a : 4 * b] for w, a, b in zip(rows["word"].to_pylist(), at, at[1:], strict=False)}
+
+
 def marked(text: str) -> str:
     """The text as the model sees it: a mark ahead and one for each space. Empty texts stay empty."""
     return MARK + text.replace(" ", MARK) if text else ""
@@ -122,11 +132,14 @@ def encoded(docs: DataFrame, model_file: str, most: int = COMMON_WORDS) -> DataF
     with open(model_file, "rb") as f:
         content = f.read()
     spark = docs.sparkSession
-    common = stored(encoded_words(stored(common_words(docs, most)), content)).toPandas()
-    known = spark.sparkContext.broadcast({w: np.asarray(i, np.int32).tobytes() for w, i in zip(common["word"], common["ids"], strict=True)})
+    common = stored(encoded_words(stored(common_words(docs, most)), content)).toArrow()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, common.schema) as stream:
+        stream.write_table(common)
+    known = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, words = _pieces(content), known.value
+        pieces, words = _pieces(content), _table(known.value)
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.iloc[k : k + 256]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstream.llm import mixing, near_duplicates, personal_data, pieces, quality
+from wardstream.llm import backoff, language_id, main_text, mixing, near_duplicates, neighbours, personal_data, pieces, quality, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _held_out() -> Column:
+    """A quarter of the documents, chosen by id, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document, learned from the languages of those not held out."""
+    docs = _table(spark, sf_dir, "documents")
+    found = language_id.predicted(docs, language_id.fitted(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.quality_verdicts(_table(spark, sf_dir, "documents"))
 
@@ -44,3 +56,26 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = (F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined(F.filter("spans", lambda s: s["base"])), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of those not held out; 0.3 or more counts as toxic."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    found = toxicity.scored(docs, toxicity.fitted(docs.join(labels, "doc_id")))
+    return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    pages = _table(spark, sf_dir, "pages")
+    return main_text.main_texts(pages, main_text.fitted(pages))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.expr("vec_id % 20 = 0"))
+
+
+def document_fluency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of each document under counts from all of them."""
+    return backoff.backoff_scores(_table(spark, sf_dir, "documents"))
