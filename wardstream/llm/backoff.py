@@ -21,7 +21,7 @@ from wardstream.llm.storage import stored
 from wardstream.llm.words import hashed_words, in_slices
 
 #: The vocabulary: rarer words all count as one unknown word.
-BITS = 20
+BITS = 19
 VOCABULARY = (1 << BITS) - 2
 START, UNKNOWN = VOCABULARY, VOCABULARY + 1
 BACKOFF = 0.4
@@ -34,7 +34,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in in_slices(batch["text"].tolist(), 1 << 23):
+            for _, part in in_slices(batch["text"].tolist(), 1 << 21):
                 words, counts = np.unique(hashed_words(part)[0], return_counts=True)
                 yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
 
