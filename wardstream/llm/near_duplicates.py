@@ -12,12 +12,11 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstream.llm.storage import stored
@@ -27,8 +26,8 @@ SHINGLE_WORDS = 4
 #: Similarity of linked sets, in percent.
 SIMILAR = 80
 TOKENS = 64
-#: Pairs of linked sets agree on about 51 of 64 tokens; under this many (five deviations less) they aren't compared.
-LEAST_AGREEING = 35
+#: Bits of a set's parity sketch: each shingle flips one, so that two sketches differ in no more bits than the sets in shingles.
+PARITY_BITS = 1024
 TREES = 2
 #: Token positions that a node picks. A pair at the threshold parts in one node with probability 0.2 ** 3.
 BRANCHES = 3
@@ -53,16 +52,32 @@ def _minwise(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (mixed(least) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Which parts of the hash range hold an odd number of shingles, as bits of 64-bit integers."""
+    odd = np.bincount((shingles >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether the sets of a and b can reach SIMILAR, by their sizes and sketches. Never wrong about a similar pair."""
+    differing = sum((F.bit_count(F.get(f"{a}_parity", F.lit(k)).bitwiseXOR(F.get(f"{b}_parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0))
+    n, m = F.col(f"{a}_n"), F.col(f"{b}_n")
+    # Sets of n and m shingles are similar if they differ in (n + m) * (100 - SIMILAR) / (100 + SIMILAR) at most.
+    return (100 * F.least(n, m) >= SIMILAR * F.greatest(n, m)) & (differing * (100 + SIMILAR) <= (n + m) * (100 - SIMILAR))
+
+
 def signed(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, a fingerprint of the whole set and its minwise tokens (null for an empty set)."""
+    """doc_id, n_shingles, a fingerprint of the whole set, its minwise tokens and its parity sketch (both null for an empty set)."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seeds = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            sets = [(len(s), blake2b(s.tobytes(), digest_size=16).digest(), _minwise(s, seeds) if len(s) else None) for s in _shingle_sets(batch["text"], words)]
-            yield pd.DataFrame(sets, columns=["n_shingles", "fingerprint", "tokens"]).assign(doc_id=batch["doc_id"])[["doc_id", "n_shingles", "fingerprint", "tokens"]]
+            sets = [
+                (i, len(s), blake2b(s.tobytes(), digest_size=16).digest(), _minwise(s, seeds) if len(s) else None, _parity(s) if len(s) else None)
+                for i, s in zip(batch["doc_id"], _shingle_sets(batch["text"], words), strict=True)]
+            yield pd.DataFrame(sets, columns=["doc_id", "n_shingles", "fingerprint", "tokens", "parity"])
 
-    return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n_shingles long, fingerprint binary, tokens array<int>")
+    return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n_shingles long, fingerprint binary, tokens array<int>, parity array<long>")
 
 
 def _branches(rows: DataFrame) -> DataFrame:
@@ -71,14 +86,14 @@ def _branches(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.explode(F.array(*(F.xxhash64("node", p, F.get("tokens", p)) for p in picks))).alias("node"))
 
 
+def _sketches(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select("id", F.col("parity").alias(f"{name}_parity"), F.col("n_shingles").alias(f"{name}_n"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    a, b = (sets.select(F.col("id").alias(x), F.col("tokens").alias(f"{x}_tokens"), F.col("n_shingles").alias(f"{x}_n")) for x in "ab")
-    agreeing = F.aggregate(F.zip_with("a_tokens", "b_tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    likely = stored(
-        pairs.distinct().join(a, "a").join(b, "b")
-        .where((100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n")) & (agreeing >= LEAST_AGREEING))
-        .select("a", "b"))
+    a, b = (_sketches(sets, x).withColumnRenamed("id", x) for x in "ab")
+    likely = stored(pairs.distinct().join(a, "a").join(b, "b").where(_may_be_similar("a", "b")).select("a", "b"))
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,7 +114,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps until nothing changes; each
     step sends one row per link, whatever the size of a component.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
+    edges = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct())
     before = None
     while True:
         both = edges.union(edges.select("low", "high")).toDF("id", "other")
@@ -123,7 +138,6 @@ def links(sets: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS) -> DataF
     """id and component of the sets (id, n_shingles, tokens) that are linked with a smaller id."""
     spark = sets.sparkSession
     groups = spark.createDataFrame([], "id long, component long")
-    found = []
     rows = _branches(sets.select("id", "tokens", F.explode(F.array(*map(F.lit, range(TREES)))).alias("node")))
     for level in range(DEPTH):
         rows = stored(_grouped(rows, groups))
@@ -134,13 +148,13 @@ def links(sets: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS) -> DataF
             ((F.col("size") - F.col("main.size")) * F.col("size")).alias("work")).where("work > 0")
         placed = stored(rows.join(nodes, "node"))
         small = placed if level == DEPTH - 1 else placed.where(F.col("work") <= SMALL_NODE)
-        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("b_component"))
-        each = small.where("component != main").join(other, "node").where("component != b_component")
+        small = small.select("node", "id", "component", "main").join(_sketches(sets, "a"), "id")
+        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("a_parity").alias("b_parity"), F.col("a_n").alias("b_n"))
+        each = small.where("component != main").join(other, "node").where((F.col("component") != F.col("b_component")) & _may_be_similar("a", "b"))
         pivots = placed.where((F.col("work") > SMALL_NODE) & (F.col("component") != F.col("main")))
         pairs = each.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).union(
             pivots.select(F.least("id", "pivot"), F.greatest("id", "pivot")))
-        found.append(stored(_confirmed(pairs, sets, docs, words)))
-        groups = components(reduce(DataFrame.union, found))
+        groups = components(groups.toDF("a", "b").union(_confirmed(pairs, sets, docs, words)))
         if level < DEPTH - 1:
             open_rows = placed.where(F.col("work") > SMALL_NODE).select("node", "id")
             rows = _branches(open_rows.join(sets.select("id", "tokens"), "id"))
@@ -157,7 +171,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """
     marks = stored(signed(docs, words))
     sets = stored(marks.where("n_shingles > 0").groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.n_shingles", "s.tokens"))
+        F.min(F.struct("doc_id", "n_shingles", "tokens", "parity")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.n_shingles", "s.tokens", "s.parity"))
     groups = _grouped(sets.select("fingerprint", "id"), links(sets.drop("fingerprint"), docs, words))
     joined = marks.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("fingerprint")).alias("fingerprint")).join(
         groups.select("fingerprint", "component"), "fingerprint", "left")
