@@ -86,7 +86,7 @@ def _blocks(placed: DataFrame) -> DataFrame:
 
 
 def _compared(queries: DataFrame, rows: DataFrame, most: int) -> DataFrame:
-    """query_id, vec_id and score of the `most` nearest rows in each block that a query is sent to."""
+    """query_id, vec_id and score of the `most` nearest rows in each block that a query is sent to, from its edge up."""
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
@@ -96,9 +96,9 @@ def _compared(queries: DataFrame, rows: DataFrame, most: int) -> DataFrame:
             if same.empty:
                 continue
             ids, x = same["vec_id"].to_numpy(), np.array(same["embedding"].tolist(), float)
-            for query, own in zip(part["query_id"], np.array(part["query"].tolist(), float), strict=True):
+            for query, own, edge in zip(part["query_id"], np.array(part["query"].tolist(), float), part["edge"].fillna(-np.inf), strict=True):
                 scores = (x * own).sum(axis=1)  # equal vectors get equal sums, wherever they stand
-                found = np.flatnonzero(ids != query)
+                found = np.flatnonzero((ids != query) & (scores >= edge))
                 if len(found) > most:
                     found = found[scores[found] >= np.partition(scores[found], -most)[-most]]
                 found = found[np.lexsort((ids[found], -scores[found]))][:most]
@@ -137,7 +137,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, most: int = 20) -> D
     rows has no result. The result is exact up to rounding.
     """
     rows = stored(_blocks(stored(_placed(vectors))))
-    asked = rows.where(queries).select("curve", "block", F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    asked = rows.where(queries).select("curve", "block", F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.lit(None).cast("double").alias("edge"))
     first = stored(_compared(asked, rows, most))
     edge = _nearest(first, most).groupBy("query_id").agg(F.when(F.count("*") == most, F.min("score")).alias("edge"))
 
@@ -154,5 +154,5 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, most: int = 20) -> D
         .join(edge, "query_id", "left").withColumn("group", F.explode(groups)).join(grouped, ["group", "dimension"])
         .withColumn("ball", F.explode("balls")).where(F.col("ball.block") != F.col("own"))
         .where(F.col("edge").isNull() | (dot + F.col("norm") * F.col("ball.radius") * (1 + 1e-9) >= F.col("edge") - 1e-9))
-        .select(F.lit(0).alias("curve"), F.col("ball.block").alias("block"), "query_id", "query"))
+        .select(F.lit(0).alias("curve"), F.col("ball.block").alias("block"), "query_id", "query", "edge"))
     return _nearest(first.union(_compared(open_blocks, base, most)), most).select("query_id", "rank", "vec_id", "score")
