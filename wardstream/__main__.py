@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("refresh", help="rebuild the cleaned and KPI tables")
     r.add_argument("data_dir")
     r.add_argument("target")
-    r.add_argument("--as-of", default=jobs.REFRESH_TIME)
+    r.add_argument("--as-of", help="time to stamp dimension rows with; now by default")
     r.add_argument("--database")
     r.add_argument("--buckets", type=int, default=incremental.DEFAULT_BUCKETS)
 
@@ -57,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--topics", help="comma-separated topics to subscribe to (Kafka only)")
     land.add_argument("--database")
 
+    d = sub.add_parser("daily", help="land pending messages, then rebuild the tables; run it again to continue")
+    d.add_argument("data_dir")
+    d.add_argument("target")
+    d.add_argument("--as-of")
+
     s = sub.add_parser("show", help="print the result of a read-only job")
     s.add_argument("job", choices=READ_ONLY_JOBS)
     s.add_argument("data_dir")
@@ -85,6 +90,10 @@ def main(argv: list[str] | None = None) -> None:
         else:
             messages = ingest.read_message_stream(spark, args.bus)
         ingest.stream_to_bronze(messages, lake, f"{lake.root}/_checkpoints/landing").show()
+        if args.database:
+            lake.register(args.database, ingest.INGEST_TARGETS)
+    elif args.command == "daily":
+        jobs.drain_and_refresh(spark, args.data_dir, args.as_of, args.target).show()
     else:
         getattr(jobs, args.job)(spark, args.data_dir).show(args.n, truncate=False)
 

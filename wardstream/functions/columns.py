@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # An event time text is a date, 'T' or a space, a time, and an optional
 # fraction of up to six digits. Anything else ('None', 'soon', '31/12/2025 10:00',
-# a trailing zone) is not a time.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# a trailing zone or line break) is not a time.
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400

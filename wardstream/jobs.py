@@ -33,6 +33,8 @@ from wardstream.sources.lake import Lake, work_root
 from wardstream.streaming import ingest, maintained
 
 MESSAGES_TABLE = "feed_messages"
+# Input files of one micro-batch, so that a backlog lands in steps.
+BATCH_SIZE = {"maxBytesPerTrigger": str(16 << 30)}
 
 # Reporting defaults of the scheduled jobs: the refresh for March 2026 runs at
 # 06:00 UTC on 1 April 2026 and stamps dimension rows with that time; the range
@@ -285,20 +287,25 @@ def merge_landed_since(
     """Fold rows landed at or after ``since`` into the maintained tables at ``target_root``.
 
     The load-time filter reaches the Parquet scan, so only recent files are
-    read. ``batch_id`` names this run; rerunning it gives the same tables.
+    read. ``batch_id`` and ``since`` name this run; rerunning it gives the same tables.
     Returns the stored row counts of the eight tables.
     """
     landing = _landing(spark, data_dir)
     cut = F.lit(since).cast("timestamp")
     new = {t: rows.where(F.col("loaded_at") >= cut) for t, rows in landing.items()}
     lake = Lake(spark, target_root)
-    incremental.merge_landed(lake, new, batch_id, as_of, buckets)
+    incremental.merge_landed(lake, new, incremental.run_batch("merge", batch_id, since), as_of, buckets)
     return lake.row_counts(refresh.SILVER_TABLES + refresh.GOLD_TABLES)
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """A pattern that matches one table alone. Streams take a single file only by a pattern, and a folder either way."""
+    return f"{data_dir}/[{table[0]}]{table[1:]}.parquet"
+
+
 def _land_pending(spark: SparkSession, data_dir: str, lake: Lake, not_before: str | None = None) -> DataFrame:
     _source(spark, data_dir)
-    stream = ingest.read_message_stream(spark, data_dir, options={"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"})
+    stream = ingest.read_message_stream(spark, _stream_path(data_dir, MESSAGES_TABLE), options=BATCH_SIZE)
     return ingest.stream_to_bronze(stream, lake, f"{lake.root}/_checkpoints/landing", not_before=not_before)
 
 
@@ -312,9 +319,12 @@ def _after_history(history: dict[str, DataFrame]) -> str | None:
     return latest.agg(F.date_format(after, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
 
 
-def stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every pending bus message into new landing tables and the quarantine."""
-    return _land_pending(spark, data_dir, new_work_lake(spark, "landing"))
+def stream_to_bronze(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Land every pending bus message into the landing tables and the quarantine at ``target_root``.
+
+    Another run with the same target lands only what has come since; without a target the tables are new.
+    """
+    return _land_pending(spark, data_dir, Lake(spark, target_root) if target_root else new_work_lake(spark, "landing"))
 
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,16 +334,19 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(REJECTS_TABLE).select(*REJECT_SCHEMA.fieldNames())
 
 
-def drain_and_refresh(spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME) -> DataFrame:
+def drain_and_refresh(
+    spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME, target_root: str | None = None
+) -> DataFrame:
     """Land all pending messages after the landed history, then run the daily refresh.
 
     The landed history stays where it is: the landing tables the refresh reads
     are the history plus the newly landed rows, unioned without a copy. Returns
     twelve stored row counts: three landing tables and the quarantine after
-    landing, then the eight refreshed tables.
+    landing, then the eight refreshed tables. With ``target_root``, the next run
+    continues there and lands only new messages.
     """
     history = _landing(spark, data_dir)
-    lake = new_work_lake(spark, "drain")
+    lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "drain")
     _land_pending(spark, data_dir, lake, not_before=_after_history(history))
     landing = {
         f.table: history[f.table].unionByName(refresh.landing_table(lake, f)) for f in FEEDS
@@ -358,7 +371,7 @@ def _maintain(spark: SparkSession, data_dir: str, table: str, as_of=None) -> Dat
     _source(spark, data_dir)
     lake = new_work_lake(spark, f"stream-{table}")
     feed = maintained.SOURCES[table]
-    rows = maintained.read_landing_stream(spark, data_dir, feed, {"pathGlobFilter": f"{feed.table}.parquet"})
+    rows = maintained.read_landing_stream(spark, _stream_path(data_dir, feed.table), feed, BATCH_SIZE)
     return maintained.maintain_until_caught_up(rows, lake, table, f"{lake.root}/_checkpoints/{table}", as_of)
 
 

@@ -34,6 +34,7 @@ files it replaces.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from hashlib import blake2b
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,6 @@ from wardstream.sources.lake import Lake
 LANDED_BATCH = "landed_batch"
 KEY_BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 16
-# Largest set of touched keys shipped whole to every task; beyond it both sides shuffle.
-BROADCAST_KEY_LIMIT = 2_000_000
 
 FACT_TABLES = {
     "fact_admissions": (ADMISSIONS, silver.admission_fact_columns, silver.FACT_ADMISSIONS_COLUMNS),
@@ -82,20 +81,17 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def stored_rows_for_keys(
-    stored: DataFrame, keys_df: DataFrame, keys: Sequence[str], limit: int = BROADCAST_KEY_LIMIT
-) -> DataFrame:
+def run_batch(*names: object) -> int:
+    """Batch number of a run, the same whenever its names are, and never that of a full build."""
+    return int.from_bytes(blake2b("|".join(map(str, names)).encode(), digest_size=8).digest()) >> 1 | 1
+
+
+def stored_rows_for_keys(stored: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose keys appear in ``keys_df`` (NULL matching NULL).
 
-    A merge touches far fewer keys than a table holds. The distinct touched
-    keys are counted first; when there are at most ``limit`` of them they are
-    broadcast, so the stored table streams through a map-side hash join
-    without being shuffled. Past the limit, Spark shuffles both sides.
+    Adaptive execution sees the size of the distinct keys and broadcasts them if they are few.
     """
-    touched = keys_df.select(*keys).distinct()
-    if touched.count() <= limit:
-        touched = F.broadcast(touched)
-    return _null_safe(stored, touched, keys, "left_semi")
+    return _null_safe(stored, keys_df.select(*keys).distinct(), keys, "left_semi")
 
 
 def _schema_with(df_schema: T.StructType, extra: dict[str, T.DataType]) -> T.StructType:

@@ -18,9 +18,6 @@ def use_utc(spark: SparkSession) -> SparkSession:
 # Target bytes per task for scans and shuffle partitions: large enough to keep
 # task overhead small, small enough to sort and aggregate in executor memory.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Beyond this, shuffle blocks (map tasks × partitions) cost more than larger,
-# spilling partitions do.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -28,10 +25,9 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
 
     Sized so the widest shuffle (every landing row, as in de-duplication) gets
     about ``target_bytes`` per partition; adaptive execution then merges the
-    small partitions of narrower shuffles. Capped at ``MAX_SHUFFLE_PARTITIONS``;
-    sorts and aggregates spill past executor memory instead of failing.
+    small partitions of narrower shuffles.
     """
-    return min(MAX_SHUFFLE_PARTITIONS, max(8, -(-int(input_bytes) // target_bytes)))
+    return max(8, -(-int(input_bytes) // target_bytes))
 
 
 def build_session(

@@ -79,8 +79,8 @@ class Lake:
     def register(self, database: str, names: Iterable[str]) -> None:
         """Name the stored tables in the session catalog as ``database.<name>``.
 
-        Creates the database and each table, pointing at its folder, where absent;
-        partitions already on storage are picked up.
+        Creates the database and each table, pointing at its folder, where absent.
+        Partitions written since the last call are picked up, so call it after each landing or merge.
         """
         quoted = f"`{database}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
@@ -88,12 +88,9 @@ class Lake:
             full = f"{database}.{n}"
             if not self.spark.catalog.tableExists(full):
                 self.spark.catalog.createTable(full, path=self.path(n), source=self.fmt)
-                if self.spark.catalog.listColumns(full) and any(
-                    c.isPartition for c in self.spark.catalog.listColumns(full)
-                ):
-                    self.spark.catalog.recoverPartitions(full)
-            else:
-                self.spark.catalog.refreshTable(full)
+            if any(c.isPartition for c in self.spark.catalog.listColumns(full)):
+                self.spark.catalog.recoverPartitions(full)
+            self.spark.catalog.refreshTable(full)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per table: its name and the number of rows stored."""

@@ -24,15 +24,14 @@ REASON_UNKNOWN_TOPIC = "unknown_topic"
 REASON_EMPTY = "empty"
 REASON_MALFORMED = "malformed"
 
-_CORRUPT = "_corrupt_record"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_END = "_end_of_message"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A JSON object starts with '{' after optional JSON whitespace.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 # Strict JSON: no single quotes and no NaN/Infinity, unlike Spark's lenient defaults.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -51,7 +50,7 @@ def _parse_schema() -> T.StructType:
     """Every event field as text, so a wrongly typed value is kept for checking, not lost."""
     return T.StructType(
         [T.StructField(n, T.StringType(), True) for n in _all_fields()]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
+        + [T.StructField(_END, T.StringType(), True)]
     )
 
 
@@ -75,21 +74,21 @@ def classify(messages: DataFrame, topics: dict[str, str] | None = None) -> DataF
     ``__event`` is the value parsed as a struct of text fields.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _parse_schema(), _JSON_OPTIONS)
-    staged = messages.withColumns(
-        {
-            "feed": feed_of(F.col("topic"), topics),
-            "raw_json": text,
-            "__event": parsed,
-        }
-    )
+    # The parser stops after one value. Inside an array, with a closing element of its
+    # own, whatever follows the object is read too, and leaves other than two elements.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(_parse_schema()), _JSON_OPTIONS)
+    whole = (F.size("__parsed") == 2) & F.get("__parsed", F.lit(1))[_END].isNotNull()
+    # Filters stay above explode, so each message is parsed once.
+    staged = messages.select(
+        "*", feed_of(F.col("topic"), topics).alias("feed"), text.alias("raw_json"), F.explode(F.array(parsed)).alias("__parsed")
+    ).withColumn("__event", F.when(whole, F.get("__parsed", F.lit(0)))).drop("__parsed")
     age = F.col("__event.age")
     bad_age = age.isNotNull() & ~(age.rlike(_INTEGER_TEXT) & age.try_cast("int").isNotNull())
     not_object = (
         ~F.is_valid_utf8(F.col("raw_json"))
         | ~F.col("raw_json").rlike(_OBJECT_START)
         | F.col("__event").isNull()
-        | F.col(f"__event.{_CORRUPT}").isNotNull()
     )
     reason = (
         F.when(F.col("feed").isNull(), F.lit(REASON_UNKNOWN_TOPIC))

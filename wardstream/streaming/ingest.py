@@ -5,7 +5,7 @@ One streaming query reads the bus once. Each micro-batch is classified
 three landing tables, its rejects to the quarantine table.
 
 Exactly once: every micro-batch writes, per target table, one folder named by
-its batch id, in overwrite mode. If a batch is replayed after a failure (the
+its checkpoint and batch id, in overwrite mode. If a batch is replayed after a failure (the
 checkpoint had not yet committed it), it rewrites the same folders, so no
 message is lost or landed twice over any sequence of stops and restarts. The
 batch folder doubles as a landing partition (``landed_batch``), which lets
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstream.plans.incremental import run_batch
 from wardstream.sources.feeds import FEEDS, MESSAGE_SCHEMA, REJECT_SCHEMA, REJECTS_TABLE
 from wardstream.sources.lake import Lake
 from wardstream.sources.messages import classify, landing_rows, rejected_rows
@@ -47,6 +48,14 @@ def read_message_stream(
     return reader.schema(MESSAGE_SCHEMA).options(**opts).load(source)
 
 
+def stream_batch(batch: DataFrame, batch_id: int) -> int:
+    """Number of a micro-batch that no other stream or checkpoint shares.
+
+    Spark keeps a query's id in its checkpoint, so a replayed batch keeps its number.
+    """
+    return run_batch(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+
+
 # Batch folder that holds the empty file a new table is created with.
 EMPTY_BATCH = -1
 
@@ -105,7 +114,7 @@ def start_landing(
     """Start the landing query; ``trigger`` defaults to running until no input remains."""
     create_landing_tables(lake)
     writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, lake, topics, not_before))
+        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, stream_batch(df, bid), lake, topics, not_before))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstream.plans import incremental
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, Feed
 from wardstream.sources.lake import Lake
+from wardstream.streaming.ingest import stream_batch
 
 # Landing feed each maintained table is built from.
 SOURCES: dict[str, Feed] = {
@@ -77,7 +78,7 @@ def start_maintaining(
 ):
     """Start keeping ``table`` current from a stream of landing rows."""
     writer = (
-        rows.writeStream.foreachBatch(lambda df, bid: fold_batch(lake, table, df, bid, as_of))
+        rows.writeStream.foreachBatch(lambda df, bid: fold_batch(lake, table, df, stream_batch(df, bid), as_of))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
