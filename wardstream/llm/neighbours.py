@@ -74,15 +74,18 @@ def _placed(vectors: DataFrame) -> DataFrame:
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
-    """curve, block, vec_id and embedding: along each curve, so many rows in a row are a block."""
+    """curve, block, vec_id and embedding: along each curve, every BLOCK_ROWS rows in a row are a block."""
     found = []
     for curve in range(CURVES):
         key = F.get("keys", F.lit(curve))
         in_order = placed.repartitionByRange(key, "vec_id").sortWithinPartitions(key, "vec_id")
-        # The id counts the rows of a partition, and starts each partition at a multiple of the block size.
-        block = F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)
-        found.append(in_order.select(F.lit(curve).alias("curve"), block.alias("block"), "vec_id", "embedding"))
-    return reduce(DataFrame.union, found)
+        # The id holds the partition in its upper bits and counts the rows of each from 0 in the lower 33.
+        found.append(in_order.select(F.lit(curve).alias("curve"), F.monotonically_increasing_id().alias("place"), "vec_id", "embedding"))
+    rows = stored(reduce(DataFrame.union, found)).withColumn("part", F.shiftright("place", 33))
+    ahead = Window.partitionBy("curve").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("curve", "part").agg(F.count("*").alias("size")).select("curve", "part", F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("ahead"))
+    block = F.floor((F.col("ahead") + F.col("place").bitwiseAND((1 << 33) - 1)) / BLOCK_ROWS)
+    return rows.join(parts, ["curve", "part"]).select("curve", block.alias("block"), "vec_id", "embedding")
 
 
 def _compared(queries: DataFrame, rows: DataFrame, most: int) -> DataFrame:
