@@ -43,21 +43,24 @@ class Pieces:
         self.names = [model.id_to_piece(i) for i in ids]
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(self.names) if i not in special}
-        self.scores = [model.get_score(i) for i in ids]
+        self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(self.names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         self.longest = max(map(len, self.ids))
         self.plain = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.names)]
-        self.merged = lru_cache(1 << 17)(self._merged)
+        self.merged = lru_cache(1 << 18)(self._merged)
 
     def _merged(self, unit: str) -> tuple[int, ...]:
         """Ids of one unit: the neighbours of best score merge first, the leftmost on ties."""
-        parts = list(unit)
-        while len(parts) > 1:
-            joined = [self.ids.get(a + b, -1) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(range(len(joined)), key=lambda k: self.scores[joined[k]] if joined[k] >= 0 else -np.inf)
-            if joined[best] < 0:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+        parts, rank = list(unit), self.ranks.get
+        joined = [rank(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (best := min(joined)) < np.inf:
+            k = joined.index(best)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joined[k]
+            if k:
+                joined[k - 1] = rank(parts[k - 1] + parts[k], np.inf)
+            if k < len(joined):
+                joined[k] = rank(parts[k] + parts[k + 1], np.inf)
         return tuple(i for p in parts for i in ((self.ids[p],) if p in self.ids else (self.bytes[b] for b in p.encode())))
 
     def apart(self, left: int, right: int) -> bool:
@@ -65,7 +68,7 @@ class Pieces:
         return self.merged(self.names[left] + self.names[right]) == (left, right)
 
     def decoded(self, ids: np.ndarray) -> str:
-        return b"".join([self.plain[i] for i in ids]).decode(errors="replace")[1:]
+        return b"".join(map(self.plain.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
 @lru_cache(2)
