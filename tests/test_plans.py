@@ -19,7 +19,8 @@ READ_ONLY_JOBS = [
     "latest_bed_kpi_rows", "latest_er_kpi_rows", "latest_readmission_kpi_rows",
     "bronze_quality_summary", "conflicting_event_copies", "diagnosis_category_mismatches",
     "late_arrival_profile", "route_by_topic", "decode_admission_messages",
-    "decode_bed_event_messages", "decode_diagnosis_messages",
+    "decode_bed_event_messages", "decode_diagnosis_messages", "ward_daily_census",
+    "match_beds_to_admissions", "readmissions_by_diagnosis",
 ]
 
 

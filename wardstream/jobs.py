@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstream.plans import gold, incremental, quality, refresh, reports, silver
+from wardstream.plans import beds, gold, history, incremental, quality, refresh, reports, silver
 from wardstream.session import use_utc
 from wardstream.sources import messages as msg
 from wardstream.sources.feeds import (
@@ -132,6 +132,31 @@ def readmission_risk_for_range(
     return gold.readmission_risk_for_range(fact_admissions(spark, data_dir), first_day, last_day, wards)
 
 
+# Beds and patients over time --------------------------------------------------
+
+
+def ward_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and ward: beds at the end of the day, those occupied, and their share."""
+    return beds.ward_daily_census(fact_bed_utilization(spark, data_dir))
+
+
+def match_beds_to_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each occupied-bed event with the patient's admission under way at that time."""
+    return beds.match_beds_to_admissions(fact_bed_utilization(spark, data_dir), fact_admissions(spark, data_dir))
+
+
+def readmissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day readmission rate by diagnosis category and by whether the diagnosis was revised."""
+    return history.readmissions_by_diagnosis(fact_admissions(spark, data_dir), dim_diagnoses(spark, data_dir))
+
+
+def dim_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each patient's demographics to a new table and return it."""
+    lake = new_work_lake(spark, "history")
+    lake.overwrite(history.dim_patient_history(_admissions(spark, data_dir)), "dim_patient_history")
+    return lake.read("dim_patient_history")
+
+
 # Dashboard reads ---------------------------------------------------------------
 
 

@@ -143,6 +143,7 @@ def flag_readmissions(
     admission_facts: DataFrame,
     days: float = READMISSION_DAYS,
     bucket_seconds: int = SECONDS_PER_HOUR,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per dated admission: previous discharge of the same patient and the 30-day flag.
 
@@ -153,7 +154,7 @@ def flag_readmissions(
 
     The look-back runs per patient and per ``bucket_seconds`` of admission time
     (see ``previous_value``), so a patient with a large share of all admissions
-    is spread over many tasks.
+    is spread over many tasks. ``keep`` names further fact columns to return.
     """
     dated = admission_facts.where(F.col("admit_ts").isNotNull())
     bucket = F.floor(F.unix_timestamp("admit_ts") / F.lit(bucket_seconds))
@@ -167,6 +168,7 @@ def flag_readmissions(
         (F.col("prev_discharge_ts").isNotNull() & (gap <= F.lit(float(days)))).alias(
             "is_30day_readmission"
         ),
+        *keep,
     )
 
 
