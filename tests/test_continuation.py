@@ -50,7 +50,8 @@ def test_merges_with_one_id_keep_all_rows(spark, sf_small, tmp_path):
 def test_landed_rows_answer_by_name(spark, sf_small, tmp_path):
     lake = Lake(spark, str(tmp_path / "tables"))
     counts = _counts(jobs.stream_to_bronze(spark, sf_small, lake.root))
-    lake.register("landed_by_name", ["bronze_admissions"])
+    lake.register("landed_by_name", {"bronze_admissions": ["event_id", "loaded_at"]})
+    assert spark.table("landed_by_name.bronze_admissions").columns == ["event_id", "loaded_at"]
     assert spark.table("landed_by_name.bronze_admissions").count() == counts["bronze_admissions"] > 0
     spark.sql("DROP DATABASE landed_by_name CASCADE")
 

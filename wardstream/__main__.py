@@ -90,8 +90,6 @@ def main(argv: list[str] | None = None) -> None:
         else:
             messages = ingest.read_message_stream(spark, args.bus)
         ingest.stream_to_bronze(messages, lake, f"{lake.root}/_checkpoints/landing").show()
-        if args.database:
-            lake.register(args.database, ingest.INGEST_TARGETS)
     elif args.command == "daily":
         jobs.drain_and_refresh(spark, args.data_dir, args.as_of, args.target).show()
     else:

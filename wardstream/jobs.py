@@ -13,8 +13,9 @@ between executors, in a new folder per run, and return what they stored.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstream.plans import beds, gold, history, incremental, quality, refresh, reports, silver
@@ -29,6 +30,7 @@ from wardstream.sources.feeds import (
     REJECT_SCHEMA,
     REJECTS_TABLE,
 )
+from wardstream.sources.files import read_event_files
 from wardstream.sources.lake import Lake, work_root
 from wardstream.streaming import ingest, maintained
 
@@ -296,7 +298,7 @@ def refresh_tables(
     lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "refresh")
     counts = refresh.refresh_tables(_landing(spark, data_dir), lake, as_of, buckets=buckets)
     if database:
-        lake.register(database, refresh.SILVER_TABLES + refresh.GOLD_TABLES)
+        lake.register(database, refresh.TABLE_COLUMNS)
     return counts
 
 
@@ -328,10 +330,12 @@ def _stream_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/[{table[0]}]{table[1:]}.parquet"
 
 
-def _land_pending(spark: SparkSession, data_dir: str, lake: Lake, not_before: str | None = None) -> DataFrame:
+def _land_pending(
+    spark: SparkSession, data_dir: str, lake: Lake, not_before: str | None = None, landed_at: str | None = None
+) -> DataFrame:
     _source(spark, data_dir)
     stream = ingest.read_message_stream(spark, _stream_path(data_dir, MESSAGES_TABLE), options=BATCH_SIZE)
-    return ingest.stream_to_bronze(stream, lake, f"{lake.root}/_checkpoints/landing", not_before=not_before)
+    return ingest.stream_to_bronze(stream, lake, f"{lake.root}/_checkpoints/landing", not_before=not_before, landed_at=landed_at)
 
 
 def _after_history(history: dict[str, DataFrame]) -> str | None:
@@ -360,7 +364,12 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drain_and_refresh(
-    spark: SparkSession, data_dir: str, as_of: str | None = REFRESH_TIME, target_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str | None = REFRESH_TIME,
+    target_root: str | None = None,
+    bus_dir: str | None = None,
+    landed_at: str | None = None,
 ) -> DataFrame:
     """Land all pending messages after the landed history, then run the daily refresh.
 
@@ -368,11 +377,14 @@ def drain_and_refresh(
     are the history plus the newly landed rows, unioned without a copy. Returns
     twelve stored row counts: three landing tables and the quarantine after
     landing, then the eight refreshed tables. With ``target_root``, the next run
-    continues there and lands only new messages.
+    continues there and lands only new messages. The messages are read from
+    ``bus_dir`` if they lie apart from the history; ``landed_at`` is the load time of
+    new rows, by default that of the run.
     """
     history = _landing(spark, data_dir)
     lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "drain")
-    _land_pending(spark, data_dir, lake, not_before=_after_history(history))
+    not_before = None if landed_at else _after_history(history)
+    _land_pending(spark, bus_dir or data_dir, lake, not_before, landed_at)
     landing = {
         f.table: history[f.table].unionByName(refresh.landing_table(lake, f)) for f in FEEDS
     }
@@ -388,6 +400,72 @@ def drain_and_refresh(
     return out
 
 
+def set_up_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "hospital",
+    target_root: str | None = None,
+    as_of: str | None = REFRESH_TIME,
+    landed_at: str | None = None,
+) -> DataFrame:
+    """First run on a new site: land all messages, build every table, and name them in ``database``.
+
+    Returns each table's columns and rows as found by name. Another run with the same
+    ``target_root`` keeps the tables and lands only new messages; without it the tables are
+    new and the names move to them.
+    """
+    lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "named")
+    _land_pending(spark, data_dir, lake, landed_at=landed_at)
+    refresh.refresh_tables(refresh.landing_tables(lake), lake, as_of)
+    tables = {f.table: ingest.TARGET_COLUMNS[f.table] for f in FEEDS} | refresh.TABLE_COLUMNS
+    lake.register(database, tables)
+    found = []
+    for name in tables:
+        rows = spark.table(f"`{database}`.`{name}`")
+        columns = F.array(*[F.lit(c) for c in rows.columns])
+        found.append(rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), columns.alias("column_names"), "row_count"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def reprocess_landed_messages(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Decode the kept text of every landed row again, and write repaired landing tables.
+
+    The tables in ``data_dir`` stay as they are. Returns per table the rows, those with a
+    changed event column, and those whose text can't be decoded, which keep their columns.
+    """
+    lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "repaired")
+    counts = []
+    for feed in FEEDS:
+        seen = Observation()
+        rows = msg.redecoded(refresh.landing_table(_source(spark, data_dir), feed), feed).observe(
+            seen,
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if("is_changed").alias("changed_rows"),
+            F.count_if(~F.col("is_decodable")).alias("undecodable_rows"),
+        )
+        lake.overwrite(rows.drop("is_changed", "is_decodable"), feed.table)
+        counts.append((feed.table, *(seen.get[c] for c in ("total_rows", "changed_rows", "undecodable_rows"))))
+    return spark.createDataFrame(counts, "table_name string, total_rows bigint, changed_rows bigint, undecodable_rows bigint")
+
+
+def publish_event_files(
+    spark: SparkSession,
+    files: dict[str, str],
+    sink: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    topics: dict[str, str] | None = None,
+) -> None:
+    """Send each object of the event files as a keyed message to ``sink``, after what is there.
+
+    ``files`` maps a feed's name to the path or pattern of its files, ``topics`` to its topic
+    where that isn't the usual one.
+    """
+    use_utc(spark)
+    sent = [msg.encode_messages(read_event_files(spark, path, feed), feed, (topics or {}).get(feed)) for feed, path in files.items()]
+    msg.write_messages(reduce(DataFrame.unionByName, sent), sink, fmt, options)
+
+
 # Streamed tables ----------------------------------------------------------------------
 
 
@@ -425,6 +503,11 @@ def stream_dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
     return _maintain(spark, data_dir, "dim_physicians")
 
 
+def stream_bed_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each bed's last reported ward, status and patient current from the landing table read as a stream."""
+    return _maintain(spark, data_dir, "bed_board")
+
+
 def stream_kpi_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep bed utilization current from the landing table read as a stream."""
     return _maintain(spark, data_dir, "kpi_bed_utilization")

@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from wardstream.functions.columns import report_date
 from wardstream.operators.keyed import first_loaded, first_per_key
 from wardstream.operators.sequence import previous_value
-from wardstream.plans import gold, silver
+from wardstream.plans import beds, gold, silver
 from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardstream.sources.lake import Lake
@@ -598,8 +598,16 @@ def refresh_readmission_kpi(lake: Lake, inserted_admission_facts: DataFrame) ->
     _upsert_kpi(lake, "kpi_readmission_risk", counts, ["report_date", "ward"], groups)
 
 
+def refresh_bed_board(lake: Lake, inserted_bed_facts: DataFrame) -> None:
+    """Recompute the rows of the beds that newly inserted events name."""
+    touched = inserted_bed_facts.select("bed_id").distinct().checkpoint()
+    rows = beds.bed_board(stored_rows_for_keys(read_facts(lake, "fact_bed_utilization"), touched, ["bed_id"]))
+    upsert_small_table(lake, "bed_board", rows, ["bed_id"], beds.BOARD_SCHEMA, replaced=touched)
+
+
 KPI_REFRESHERS: dict[str, tuple[str, Callable[[Lake, DataFrame], None]]] = {
     "kpi_bed_utilization": ("fact_bed_utilization", refresh_bed_kpi),
+    "bed_board": ("fact_bed_utilization", refresh_bed_board),
     "kpi_er_wait_times": ("fact_admissions", refresh_er_kpi),
     "kpi_readmission_risk": ("fact_admissions", refresh_readmission_kpi),
 }

@@ -11,13 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardstream.plans import gold, incremental
-from wardstream.plans.gold import GOLD_SCHEMAS
+from wardstream.plans import gold, incremental, silver
+from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardstream.sources.lake import Lake
 
 SILVER_TABLES = ("dim_patients", "dim_diagnoses", "dim_physicians", "fact_admissions", "fact_bed_utilization")
 GOLD_TABLES = ("kpi_bed_utilization", "kpi_er_wait_times", "kpi_readmission_risk")
+# The columns that belong to each table; the cleaned ones are stored with more, for merges to continue from.
+TABLE_COLUMNS = {
+    "dim_patients": silver.DIM_PATIENTS_COLUMNS,
+    "dim_diagnoses": silver.DIM_DIAGNOSES_COLUMNS,
+    "dim_physicians": silver.DIM_PHYSICIANS_COLUMNS,
+    "fact_admissions": silver.FACT_ADMISSIONS_COLUMNS,
+    "fact_bed_utilization": silver.FACT_BED_COLUMNS,
+    **GOLD_COLUMNS,
+}
+
 
 def landing_table(lake: Lake, feed: Feed) -> DataFrame:
     """A landing table with exactly its landing columns (storage columns dropped)."""

@@ -76,21 +76,18 @@ class Lake:
             .save(self.path(name))
         )
 
-    def register(self, database: str, names: Iterable[str]) -> None:
-        """Name the stored tables in the session catalog as ``database.<name>``.
+    def register(self, database: str, tables: dict[str, Sequence[str]]) -> None:
+        """Name stored tables in the session catalog as ``database.<name>``, each with the given columns.
 
-        Creates the database and each table, pointing at its folder, where absent.
-        Partitions written since the last call are picked up, so call it after each landing or merge.
+        Each name is a view of the table's folder, so it shows the columns that belong to the
+        table, not those that merges keep beside them, and rows written later too.
         """
-        quoted = f"`{database}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
-        for n in names:
-            full = f"{database}.{n}"
-            if not self.spark.catalog.tableExists(full):
-                self.spark.catalog.createTable(full, path=self.path(n), source=self.fmt)
-            if any(c.isPartition for c in self.spark.catalog.listColumns(full)):
-                self.spark.catalog.recoverPartitions(full)
-            self.spark.catalog.refreshTable(full)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, columns in tables.items():
+            listed = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {listed} FROM {self.fmt}.`{self.path(name)}`"
+            )
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per table: its name and the number of rows stored."""

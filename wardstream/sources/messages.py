@@ -106,6 +106,17 @@ def landing_rows(classified: DataFrame, feed: Feed, loaded_at: Column | None = N
     message text unchanged and ``source_offset`` the bus offset.
     """
     accepted = classified.where(F.col("reason").isNull() & (F.col("feed") == F.lit(feed.name)))
+    stamp = F.current_timestamp() if loaded_at is None else loaded_at
+    return accepted.select(
+        *event_columns(feed),
+        F.col("raw_json"),
+        stamp.cast("timestamp").alias("loaded_at"),
+        F.col("offset").alias("source_offset"),
+    )
+
+
+def event_columns(feed: Feed) -> list[Column]:
+    """The event fields of a classified message, typed and with the feed's defaults."""
     cols = []
     for n in feed.event_fields:
         c = F.col(f"__event.{n}")
@@ -114,12 +125,25 @@ def landing_rows(classified: DataFrame, feed: Feed, loaded_at: Column | None = N
         if n in feed.defaults:
             c = F.coalesce(c, F.lit(feed.defaults[n]))
         cols.append(c.alias(n))
-    stamp = F.current_timestamp() if loaded_at is None else loaded_at
-    return accepted.select(
-        *cols,
-        F.col("raw_json"),
-        stamp.cast("timestamp").alias("loaded_at"),
-        F.col("offset").alias("source_offset"),
+    return cols
+
+
+def redecoded(landing: DataFrame, feed: Feed) -> DataFrame:
+    """Landed rows with their event columns decoded again from ``raw_json``.
+
+    Rows whose text would be rejected today keep the columns they have. Two flags are
+    added: ``is_decodable``, and ``is_changed`` where an event column differs from before.
+    """
+    stored = F.struct(*feed.event_fields)
+    messages = landing.select(
+        F.struct(*landing.columns).alias("landed"), stored.alias("before"),
+        F.lit(feed.topic).alias("topic"), F.encode("raw_json", "UTF-8").alias("value"),
+    )
+    after = F.when(F.col("reason").isNull(), F.struct(*event_columns(feed))).otherwise(F.col("before"))
+    rows = classify(messages, {feed.topic: feed.name}).select("landed", "before", "reason", after.alias("after"))
+    return rows.select(
+        "after.*", *[F.col(f"landed.{c}") for c in landing.columns if c not in feed.event_fields],
+        F.col("reason").isNull().alias("is_decodable"), (~F.col("before").eqNullSafe(F.col("after"))).alias("is_changed"),
     )
 
 

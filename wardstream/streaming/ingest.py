@@ -24,6 +24,7 @@ from wardstream.sources.messages import classify, landing_rows, rejected_rows
 
 LANDED_BATCH = "landed_batch"
 INGEST_TARGETS = tuple(f.table for f in FEEDS) + (REJECTS_TABLE,)
+TARGET_COLUMNS = {f.table: f.landing_schema().fieldNames() for f in FEEDS} | {REJECTS_TABLE: REJECT_SCHEMA.fieldNames()}
 
 
 def read_message_stream(
@@ -73,7 +74,7 @@ def create_landing_tables(lake: Lake, database: str | None = None) -> None:
                 f"{lake.path(table)}/{LANDED_BATCH}={EMPTY_BATCH}"
             )
     if database:
-        lake.register(database, INGEST_TARGETS)
+        lake.register(database, TARGET_COLUMNS)
 
 
 def land_batch(
@@ -82,17 +83,21 @@ def land_batch(
     lake: Lake,
     topics: dict[str, str] | None = None,
     not_before: str | None = None,
+    landed_at: str | None = None,
 ) -> None:
     """Append one micro-batch of messages to the landing tables and the quarantine.
 
     Rows are stamped with the landing time, or ``not_before`` if the clock is
     behind it, so newly landed rows always sort after the history they join.
+    ``landed_at`` sets the time instead.
     """
     classified = classify(batch, topics).persist()
     try:
         stamp = F.current_timestamp()
         if not_before is not None:
             stamp = F.greatest(stamp, F.lit(not_before).cast("timestamp"))
+        if landed_at is not None:
+            stamp = F.lit(landed_at).cast("timestamp")
         outputs = {f.table: landing_rows(classified, f, stamp) for f in FEEDS}
         outputs[REJECTS_TABLE] = rejected_rows(classified)
         for table, rows in outputs.items():
@@ -110,11 +115,12 @@ def start_landing(
     topics: dict[str, str] | None = None,
     trigger: dict | None = None,
     not_before: str | None = None,
+    landed_at: str | None = None,
 ):
     """Start the landing query; ``trigger`` defaults to running until no input remains."""
     create_landing_tables(lake)
     writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, stream_batch(df, bid), lake, topics, not_before))
+        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, stream_batch(df, bid), lake, topics, not_before, landed_at))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -127,13 +133,14 @@ def stream_to_bronze(
     checkpoint: str,
     topics: dict[str, str] | None = None,
     not_before: str | None = None,
+    landed_at: str | None = None,
 ) -> DataFrame:
     """Land every pending message, stop when none remain, and report rows per target.
 
     Returns ``target_table, rows_appended`` for the three landing tables and
     the quarantine, counting every row the query has landed there.
     """
-    query = start_landing(messages, lake, checkpoint, topics, not_before=not_before)
+    query = start_landing(messages, lake, checkpoint, topics, not_before=not_before, landed_at=landed_at)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

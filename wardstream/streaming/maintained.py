@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstream.plans import incremental
+from wardstream.plans.beds import BOARD_SCHEMA
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, Feed
 from wardstream.sources.lake import Lake
 from wardstream.streaming.ingest import stream_batch
@@ -31,6 +32,7 @@ SOURCES: dict[str, Feed] = {
     "dim_diagnoses": DIAGNOSES,
     "dim_physicians": ADMISSIONS,
     "kpi_bed_utilization": BED_EVENTS,
+    "bed_board": BED_EVENTS,
     "kpi_er_wait_times": ADMISSIONS,
     "kpi_readmission_risk": ADMISSIONS,
 }
@@ -42,6 +44,7 @@ READERS: dict[str, Callable[[Lake], DataFrame]] = {
     "dim_diagnoses": incremental.read_dim_diagnoses,
     "dim_physicians": incremental.read_dim_physicians,
     "kpi_bed_utilization": lambda lake: incremental.read_kpi(lake, "kpi_bed_utilization"),
+    "bed_board": lambda lake: lake.read("bed_board", BOARD_SCHEMA),
     "kpi_er_wait_times": lambda lake: incremental.read_kpi(lake, "kpi_er_wait_times"),
     "kpi_readmission_risk": lambda lake: incremental.read_kpi(lake, "kpi_readmission_risk"),
 }
