@@ -61,7 +61,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, m.end()))
             last = m.end()
     if DIGIT.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 16 and 16 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and _luhn(digits):
                 found.append(("card", *m.span()))
