@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage, on the small corpus."""
 
 import corpus_pipeline
+from wardstream.llm.near_duplicates import near_duplicates
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, docs, texts):
@@ -15,3 +16,12 @@ def test_stages_keep_the_columns_and_take_effect(spark, docs, texts):
     assert set(range(60)) <= seen["quality rules"]
     assert seen["near duplicates"] == set(range(60)) | (seen["quality rules"] & set(range(300, 310)))
     assert seen["tokens"] == seen["source mix"] <= seen["personal data"] == seen["near duplicates"]
+
+
+def test_near_duplicates_share_runs_of_five_words(spark):
+    # One of 44 words differs: the texts share 37 of 45 runs of four words, and 35 of 45 runs of five.
+    words = [f"w{k}" for k in range(44)]
+    changed = [*words[:20], "changed", *words[21:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 1
+    assert corpus_pipeline.keep_one_of_each(spark, docs, "").count() == 2
