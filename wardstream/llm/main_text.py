@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that break the text; all others are part of the line around them.
 BLOCKS = frozenset(
     "html head body main article section aside nav header footer div form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
     "table thead tbody tfoot tr td th caption blockquote pre figure figcaption address details summary hr".split())
+#: Elements whose ids are usually made from their text, and so say nothing about their part in the page.
+TEXT_IDS = frozenset("h1 h2 h3 h4 h5 h6 p dt".split())
 #: Elements that end an open one of the same group.
 CLOSES = {**dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "table", "div", "blockquote", "pre", "section", "article", "form"), ("p",)),
           "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p")}
@@ -90,7 +92,8 @@ def parsed(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
                 while blocks[at].tag in CLOSES.get(tag, ()):
                     at = blocks[at].parent
                 if tag != "hr":
-                    blocks.append(Block(at, tag, " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))))
+                    names = (a or b or c for name, a, b, c in NAMES.findall(m[4]) if name.lower() != "id" or tag not in TEXT_IDS)
+                    blocks.append(Block(at, tag, " ".join(names)))
                     at = len(blocks) - 1
     if last < len(html):
         read(html[last:])
