@@ -10,7 +10,9 @@ features are few-valued, so both fits run on a small table of counts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pandas as pd
@@ -30,17 +32,24 @@ DIGIT = re.compile(r"[0-9]")
 #: Candidates beyond the fixed patterns, by kind.
 LOOSE = {
     "email": re.compile(r"\b[\w.+-]{1,64} ?(?:@|\[at\]|\(at\)) ?[\w-]{1,63}(?: ?(?:\.|\[dot\]|\(dot\)) ?[\w-]{1,63}){1,4}", re.I),
-    "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}(?![\w-])"),
+    # 9 to 12 digits from a leading 0, as in France and Germany; four groups, as in Spain; three groups.
+    "phone": re.compile(
+        r"(?<![\w.+-])(?:\(?0[1-9](?:\)?[ ./-]{0,3}[0-9]){7,10}|[6-9][0-9]{1,2}(?:[ .-][0-9]{2,3}){3}"
+        r"|(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,5})(?![\w-])"),
 }
 STRICT = {
     "email": re.compile(r"\S+ ?(?:\[at\]|\(at\)|@) ?\S+ ?(?:\[dot\]|\(dot\)|\.) ?[a-z]{2,6}", re.I),
-    "phone": re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
+    # North America, France, Germany, Spain.
+    "phone": re.compile(
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-]?[0-9]{2}){4}"
+        r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))[0-9]{3,8}(?:[ -][0-9]{2,5}){0,2}"
+        r"|[6-9][0-9]{2}(?:(?:[ .-][0-9]{3}){2}|(?:[ .-][0-9]{2}){3})|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}"),
 }
-#: Endings of common mail domains; area codes never begin with 0 or 1.
-GAZETTEER = {"email": re.compile(r"(?:com|org|net|edu|gov|io|de|fr|es|uk|eu)$", re.I), "phone": re.compile(r"\(?[2-9]")}
+#: Endings of common mail domains; area codes never begin with 0 or 1, but for one 0 ahead of them in France and Germany.
+GAZETTEER = {"email": re.compile(r"(?:com|org|net|edu|gov|io|de|fr|es|uk|eu)$", re.I), "phone": re.compile(r"\A\(?(?:0[1-9]|[2-9])")}
 CONTEXT = {
     "email": re.compile(r"(?:e-?mail|mail|contact|write|address|correo|courriel|kontakt)\W*(?:\w+\W+){0,2}$", re.I),
-    "phone": re.compile(r"(?:phone|tel|call|mobile|fax|cell|telefon|teléfono|téléphone)\W*(?:\w+\W+){0,2}$", re.I),
+    "phone": re.compile(r"(?:phone|tel|call|mobile?|fax|cell|telefon|handy|teléfono|móvil|téléphone|portable)\W*(?:\w+\W+){0,2}$", re.I),
 }
 VOTERS = 3
 
@@ -71,14 +80,18 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int, int]]:
-    """(kind, start, end, code) of loose matches clear of the base spans; code holds each labeler's vote as a bit."""
-    taken = sorted((a, b) for _, a, b in base)
+    """(kind, start, end, code) of loose matches clear of the base spans; code holds each labeler's vote as a bit.
+
+    A phone number may hold an IP address: 01.99.00.12.34 begins like one.
+    """
+    taken = sorted((a, b, k) for k, a, b in base)
+    ends = [b for _, b, _ in taken]
     for kind, loose in LOOSE.items():
         if kind == "email" and not ("@" in text or "at]" in text.lower() or "at)" in text.lower()):
             continue
         for m in loose.finditer(text):
-            k = np.searchsorted([b for _, b in taken], m.start(), side="right") if taken else 0
-            if k < len(taken) and taken[k][0] < m.end():
+            met = takewhile(lambda s: s[0] < m.end(), islice(taken, bisect_right(ends, m.start()), None))
+            if not all(kind == "phone" and k == "ip" and m.start() <= a and b < m.end() for a, b, k in met):
                 continue
             votes = STRICT[kind].fullmatch(m[0]), GAZETTEER[kind].search(m[0]), CONTEXT[kind].search(text[max(0, m.start() - 40) : m.start()])
             yield kind, m.start(), m.end(), sum(1 << k for k, v in enumerate(votes) if v)
@@ -154,7 +167,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def masked(docs: DataFrame) -> DataFrame:
     """docs with each personal span of the text replaced by its kind in brackets, and n_chars recounted."""
     rest = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    in_order = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    in_order = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("longest"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.aggregate(
         in_order, rest,
         lambda r, s: F.when(s["start"] < r["at"], F.struct(F.greatest(r["at"], s["end"]).alias("at"), r["done"].alias("done"))).otherwise(F.struct(
