@@ -5,7 +5,8 @@ Jaccard similarity is 0.8 or more. Equal sets are merged first. The others carry
 minwise tokens: each node of a random tree picks a few token positions and
 branches its documents by the tokens there, so that similar sets stay together.
 Small nodes are compared exhaustively. A large node compares its documents with
-one pivot and branches on only while it holds documents of several groups.
+one pivot and branches on only while it holds documents of several groups; after the
+last branching it takes ever more pivots instead.
 Every link is confirmed on the full sets.
 """
 
@@ -34,6 +35,8 @@ BRANCHES = 3
 DEPTH = 3
 #: Comparisons that a node makes at once, rather than branch.
 SMALL_NODE = 64
+#: Pivots of a node that is large after the last branching, and how many times more the next comparison takes.
+MORE_PIVOTS = 4
 
 
 def _shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
@@ -134,30 +137,50 @@ def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _placed(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """rows (node, id) with their components, in the nodes that hold documents of several.
+
+    work is the number of comparisons in a node between the documents outside its largest component and all of it.
+    """
+    rows = stored(_grouped(rows, groups))
+    parts = rows.groupBy("node", "component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id", "node"), "id"))["id"].alias("pivot"))
+    nodes = parts.groupBy("node").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component", "pivot")).alias("main")).select(
+        "node", "size", F.col("main.component").alias("main"), F.col("main.pivot").alias("pivot"),
+        ((F.col("size") - F.col("main.size")) * F.col("size")).alias("work")).where("work > 0")
+    return stored(rows.join(nodes, "node"))
+
+
+def _pairs(some: DataFrame, others: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the same node, one of each side and of different components, that may be similar."""
+    one = some.select("node", "id", "component").join(_sketches(sets, "a"), "id")
+    other = others.select("node", F.col("id").alias("other"), F.col("component").alias("b_component")).join(_sketches(sets, "b").withColumnRenamed("id", "other"), "other")
+    found = one.join(other, "node").where((F.col("component") != F.col("b_component")) & _may_be_similar("a", "b"))
+    return found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
 def links(sets: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """id and component of the sets (id, n_shingles, tokens) that are linked with a smaller id."""
     spark = sets.sparkSession
     groups = spark.createDataFrame([], "id long, component long")
     rows = _branches(sets.select("id", "tokens", F.explode(F.array(*map(F.lit, range(TREES)))).alias("node")))
+    small, outside = F.col("work") <= SMALL_NODE, F.col("component") != F.col("main")
     for level in range(DEPTH):
-        rows = stored(_grouped(rows, groups))
-        # Documents outside a node's largest component are those still to compare with the rest of it.
-        parts = rows.groupBy("node", "component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id", "node"), "id"))["id"].alias("pivot"))
-        nodes = parts.groupBy("node").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component", "pivot")).alias("main")).select(
-            "node", F.col("main.component").alias("main"), F.col("main.pivot").alias("pivot"),
-            ((F.col("size") - F.col("main.size")) * F.col("size")).alias("work")).where("work > 0")
-        placed = stored(rows.join(nodes, "node"))
-        small = placed if level == DEPTH - 1 else placed.where(F.col("work") <= SMALL_NODE)
-        small = small.select("node", "id", "component", "main").join(_sketches(sets, "a"), "id")
-        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("a_parity").alias("b_parity"), F.col("a_n").alias("b_n"))
-        each = small.where("component != main").join(other, "node").where((F.col("component") != F.col("b_component")) & _may_be_similar("a", "b"))
-        pivots = placed.where((F.col("work") > SMALL_NODE) & (F.col("component") != F.col("main")))
-        pairs = each.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).union(
-            pivots.select(F.least("id", "pivot"), F.greatest("id", "pivot")))
+        placed = _placed(rows, groups)
+        large = placed.where(~small & outside).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        pairs = _pairs(placed.where(small & outside), placed.where(small), sets).union(large)
         groups = components(groups.toDF("a", "b").union(_confirmed(pairs, sets, docs, words)))
+        rows = placed.where(~small).select("node", "id")
         if level < DEPTH - 1:
-            open_rows = placed.where(F.col("work") > SMALL_NODE).select("node", "id")
-            rows = _branches(open_rows.join(sets.select("id", "tokens"), "id"))
+            rows = _branches(rows.join(sets.select("id", "tokens"), "id"))
+    # What is still large shares many tokens. More pivots each time join most of it, until all that is left are pivots.
+    pivots = MORE_PIVOTS
+    while not rows.isEmpty():
+        placed = _placed(rows, groups)
+        chosen = F.pmod(F.xxhash64("node", "id", F.lit(pivots)), F.lit(1 << 20)) * F.col("size") < pivots << 20
+        pairs = _pairs(placed, placed.where(small | chosen), sets)
+        groups = components(groups.toDF("a", "b").union(_confirmed(pairs, sets, docs, words)))
+        rows = placed.where(~small & (F.col("size") > pivots)).select("node", "id")
+        pivots *= MORE_PIVOTS
     return groups
 
 
