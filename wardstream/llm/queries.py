@@ -63,8 +63,8 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of those not held out; 0.3 or more counts as toxic."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    found = toxicity.scored(docs, toxicity.fitted(docs.join(labels, "doc_id")))
+    labelled = toxicity.labelled_texts(docs, _table(spark, sf_dir, "labels").where(~_held_out()))
+    found = toxicity.scored(docs, toxicity.fitted(labelled))
     return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
