@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstream.llm import backoff, language_id, main_text, mixing, near_duplicates, neighbours, personal_data, pieces, quality, toxicity
+from wardstream.llm import (
+    backoff, decontamination, language_id, main_text, mixing, near_duplicates, neighbours, personal_data, pieces, quality, resampling, toxicity,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,15 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model score of each document under counts from all of them."""
     return backoff.backoff_scores(_table(spark, sf_dir, "documents"))
+
+
+def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document in passages of the benchmark, and a digest of the items that they are from."""
+    found = decontamination.passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents drawn for looking like the benchmark, with the weights and scores of all."""
+    return resampling.resampled(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
