@@ -50,7 +50,7 @@ def test_first_loaded_is_order_independent(spark):
     b = first_loaded(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     w = Window.partitionBy("event_id").orderBy(*[asc(c) for c in ("loaded_at", "source_offset", "raw_json", "other")])
-    brute = df.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
+    brute = df.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r", "raw_json")
     assert a.exceptAll(brute).count() == 0 and brute.exceptAll(a).count() == 0
 
 
@@ -61,3 +61,14 @@ def test_top1_is_limited_before_the_shuffle(spark):
 
     plan = physical_plan(first_loaded(df))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_message_texts_are_shuffled_for_ties_alone(spark, sf_small):
+    from tests.test_plans import physical_plan
+
+    plan = physical_plan(first_loaded(spark.read.parquet(f"{sf_small}/bronze_admissions.parquet")))
+    shuffles = [part.split("FileScan")[0] + part.split("ReadSchema")[1].split("\n")[0] for part in plan.split("Exchange")[1:] if "ReadSchema" in part]
+    # Texts are read on the branch that looks up tied events, and on no other.
+    with_text = [part for part in shuffles if "raw_json" in part]
+    assert len(with_text) < len(shuffles)
+    assert "LeftSemi" in plan.split("raw_json")[0]

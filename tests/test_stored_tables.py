@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardstream import jobs
 from wardstream.plans.refresh import TABLE_COLUMNS
 from wardstream.sources.feeds import ADMISSIONS, FEEDS
+from wardstream.sources.lake import Lake
 
 
 def test_named_tables_hold_their_columns_and_a_second_run_changes_nothing(spark, sf_small, tmp_path):
@@ -34,7 +35,7 @@ def test_landed_rows_are_repaired_once(spark, tmp_path):
         rows.select(*cols).write.parquet(f"{tmp_path}/old/{feed.table}.parquet")
     first = {r.table_name: tuple(r)[1:] for r in jobs.reprocess_landed_messages(spark, f"{tmp_path}/old", f"{tmp_path}/new").collect()}
     assert first == {"bronze_admissions": (3, 1, 1), "bronze_bed_events": (0, 0, 0), "bronze_diagnoses": (0, 0, 0)}
-    repaired = spark.read.parquet(f"{tmp_path}/new/bronze_admissions.parquet")
+    repaired = Lake(spark, f"{tmp_path}/new").read("bronze_admissions")
     assert repaired.columns == ADMISSIONS.landing_schema().fieldNames()
     assert sorted((r.age, r.ward) for r in repaired.collect()) == [(4, None), (5, "ICU"), (6, "ICU")]
     again = jobs.reprocess_landed_messages(spark, f"{tmp_path}/new", f"{tmp_path}/newer").collect()

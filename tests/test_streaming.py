@@ -132,16 +132,6 @@ def test_landing_tables_are_named_in_the_catalog(spark, scratch):
     ingest.create_landing_tables(lake, database="hospital_test")  # a second call changes nothing
 
 
-def test_merge_refuses_a_different_bucket_count(spark, sf_small, scratch):
-    import pytest
-
-    rows = spark.read.parquet(f"{sf_small}/{ADMISSIONS.table}.parquet")
-    lake = Lake(spark, f"{scratch}/lake")
-    incremental.build_dim_patients(lake, rows, "2026-03-01 00:00:00", buckets=16)
-    with pytest.raises(ValueError):
-        incremental.merge_dim_patients(lake, rows, "2026-04-01 06:00:00", buckets=7)
-
-
 def test_copies_out_of_load_order_still_keep_the_first_loaded(spark, scratch):
     """The odd tables store rows out of load order; fed in that order, batches
     bring later-loaded copies before earlier ones."""

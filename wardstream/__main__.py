@@ -1,7 +1,7 @@
 """Run wardstream jobs from the command line, for example with spark-submit.
 
-    python -m wardstream refresh DATA_DIR TARGET [--as-of TIME] [--database DB] [--buckets N]
-    python -m wardstream merge DATA_DIR TARGET --since TIME --batch-id N [--buckets N]
+    python -m wardstream refresh DATA_DIR TARGET [--as-of TIME] [--database DB]
+    python -m wardstream merge DATA_DIR TARGET --since TIME --batch-id N
     python -m wardstream land BUS_DIR TARGET [--kafka-servers HOSTS --topics A,B,C]
     python -m wardstream show JOB DATA_DIR [-n ROWS]
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 import argparse
 
 from wardstream import jobs
-from wardstream.plans import incremental
 from wardstream.session import build_session
 from wardstream.sources.lake import Lake
 from wardstream.streaming import ingest
@@ -40,7 +39,6 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("target")
     r.add_argument("--as-of", help="time to stamp dimension rows with; now by default")
     r.add_argument("--database")
-    r.add_argument("--buckets", type=int, default=incremental.DEFAULT_BUCKETS)
 
     m = sub.add_parser("merge", help="fold rows landed since a time into the tables")
     m.add_argument("data_dir")
@@ -48,7 +46,6 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--since", required=True)
     m.add_argument("--batch-id", type=int, required=True)
     m.add_argument("--as-of", default=None)
-    m.add_argument("--buckets", type=int, default=incremental.DEFAULT_BUCKETS)
 
     land = sub.add_parser("land", help="drain pending bus messages into the landing tables")
     land.add_argument("bus")
@@ -74,12 +71,10 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.command == "refresh":
-        jobs.refresh_tables(
-            spark, args.data_dir, args.as_of, args.database, target_root=args.target, buckets=args.buckets
-        ).show()
+        jobs.refresh_tables(spark, args.data_dir, args.as_of, args.database, target_root=args.target).show()
     elif args.command == "merge":
         jobs.merge_landed_since(
-            spark, args.data_dir, args.target, args.since, args.batch_id, args.as_of, args.buckets
+            spark, args.data_dir, args.target, args.since, args.batch_id, args.as_of
         ).show()
     elif args.command == "land":
         lake = Lake(spark, args.target)

@@ -287,16 +287,14 @@ def refresh_tables(
     as_of: str | None = REFRESH_TIME,
     database: str | None = None,
     target_root: str | None = None,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Daily refresh of the eight tables into ``target_root`` (default: a new folder).
 
     With ``database``, the tables are also named in the catalog. Later runs of
-    ``merge_landed_since`` continue from the same ``target_root`` with the same
-    ``buckets``.
+    ``merge_landed_since`` continue from the same ``target_root``.
     """
     lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "refresh")
-    counts = refresh.refresh_tables(_landing(spark, data_dir), lake, as_of, buckets=buckets)
+    counts = refresh.refresh_tables(_landing(spark, data_dir), lake, as_of)
     if database:
         lake.register(database, refresh.TABLE_COLUMNS)
     return counts
@@ -309,7 +307,6 @@ def merge_landed_since(
     since: str,
     batch_id: int,
     as_of: str | None = REFRESH_TIME,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Fold rows landed at or after ``since`` into the maintained tables at ``target_root``.
 
@@ -321,7 +318,7 @@ def merge_landed_since(
     cut = F.lit(since).cast("timestamp")
     new = {t: rows.where(F.col("loaded_at") >= cut) for t, rows in landing.items()}
     lake = Lake(spark, target_root)
-    incremental.merge_landed(lake, new, incremental.run_batch("merge", batch_id, since), as_of, buckets)
+    incremental.merge_landed(lake, new, incremental.run_batch("merge", batch_id, since), as_of)
     return lake.row_counts(refresh.SILVER_TABLES + refresh.GOLD_TABLES)
 
 

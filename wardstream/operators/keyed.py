@@ -44,5 +44,20 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id: the first-loaded copy (all NULL ids form one group)."""
-    return first_per_key(df, [key], [asc(c) for c in LOAD_ORDER])
+    """One row per event id: the first-loaded copy (all NULL ids form one group), without its message text.
+
+    The text only decides between copies that tie on load time and offset and differ in
+    another column. So the rows are picked without it, and only the events with such ties
+    are read again, texts included.
+    """
+    columns = [c for c in df.columns if c != "raw_json"]
+    rank = "__rank"
+    w = Window.partitionBy(key).orderBy(asc("loaded_at"), asc("source_offset"))
+    first = df.select(*columns).withColumn(rank, F.rank().over(w)).where(F.col(rank) == 1)
+    # Copies equal in all columns are one. The rows already sit by key, so this needs no shuffle.
+    row = F.struct(*columns)
+    picked = first.groupBy(key).agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    tied = picked.where(F.col("row") != F.col("other")).select(F.col(key).alias("__tied"))
+    again = df.join(tied, df[key].eqNullSafe(tied["__tied"]), "left_semi")
+    settled = picked.where(F.col("row") == F.col("other")).select("row.*")
+    return settled.unionByName(first_per_key(again, [key], [asc(c) for c in LOAD_ORDER]).select(*columns))

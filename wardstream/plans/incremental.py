@@ -16,19 +16,16 @@ Storage layout of the maintained tables:
   partitions that held the replaced events.
 * Dimensions keep, beside their documented columns, the landing row(s) that won
   (``latest``, and ``first`` for diagnoses) as struct columns, so a merge compares
-  new rows with the stored winners instead of re-reading history. They are
-  partitioned into ``key_bucket`` hash buckets of their key; a merge rewrites
-  only the buckets holding touched keys, copying the untouched rows there.
+  new rows with the stored winners instead of re-reading history.
 * Physician counts are exact: the distinct (physician, patient) and (physician,
   ward) pairs are kept in two pair tables, appended per batch like facts.
-* KPI tables are small at any scale (one row per day and ward) and stored
-  unpartitioned; a refresh recomputes only the affected (day, ward) rows from
-  the facts, which is where the work is, and rewrites the small table with the
-  other rows copied unchanged.
-
-Rewrites read the stored rows first; the new contents are checkpointed to the
-session's checkpoint folder before the write, so the write never reads the
-files it replaces.
+* KPI tables are small at any scale (one row per day and ward); a refresh
+  recomputes only the affected (day, ward) rows from the facts, which is where
+  the work is.
+
+Dimensions and KPI tables are written as new versions (``Lake.overwrite``), with the
+untouched rows copied, since a merge touches keys all over them. A write that fails
+leaves the version before, and the run can be repeated.
 """
 
 from __future__ import annotations
@@ -49,8 +46,6 @@ from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardstream.sources.lake import Lake
 
 LANDED_BATCH = "landed_batch"
-KEY_BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 16
 
 FACT_TABLES = {
     "fact_admissions": (ADMISSIONS, silver.admission_fact_columns, silver.FACT_ADMISSIONS_COLUMNS),
@@ -63,11 +58,6 @@ PHYSICIAN_WARDS = "dim_physicians_wards"
 # Generic pieces -----------------------------------------------------------------
 
 
-def key_bucket(key: str, buckets: int) -> Column:
-    """Hash bucket of a key; a NULL key hashes to a fixed bucket like any value."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; ``right`` keys are renamed away."""
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -98,32 +88,7 @@ def _schema_with(df_schema: T.StructType, extra: dict[str, T.DataType]) -> T.Str
     return T.StructType(list(df_schema.fields) + [T.StructField(n, t) for n, t in extra.items()])
 
 
-def upsert_partitions(
-    lake: Lake,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    partition_col: str,
-    schema: T.StructType,
-) -> None:
-    """Replace the stored rows with the keys of ``rows``; other rows stay as they are.
-
-    Only partitions that ``rows`` falls in are rewritten: their untouched rows
-    are copied, the matching ones replaced.
-    """
-    rows = rows.select(*schema.fieldNames())
-    if lake.exists(name):
-        stored = lake.read(name, schema).select(*schema.fieldNames())
-        # At most one row per partition (bucket or day), so always small enough to broadcast.
-        parts = F.broadcast(rows.select(partition_col).distinct())
-        in_parts = _null_safe(stored, parts, [partition_col], "left_semi")
-        keep = _null_safe(in_parts, rows.select(*keys), keys, "left_anti")
-        rows = keep.unionByName(rows)
-    # One writer per partition keeps each bucket in one file.
-    lake.replace_partitions(rows.repartition(partition_col).checkpoint(), name, [partition_col])
-
-
-def upsert_small_table(
+def upsert_table(
     lake: Lake,
     name: str,
     rows: DataFrame,
@@ -131,7 +96,7 @@ def upsert_small_table(
     schema: T.StructType,
     replaced: DataFrame | None = None,
 ) -> None:
-    """Replace stored rows in a table small enough to rewrite whole.
+    """Write a new version of a table with some rows replaced and all others copied.
 
     Stored rows whose keys appear in ``replaced`` (default: the keys of
     ``rows``) are dropped and ``rows`` added, so a group that no longer has any
@@ -142,18 +107,7 @@ def upsert_small_table(
         stored = lake.read(name, schema).select(*schema.fieldNames())
         gone = (replaced if replaced is not None else rows).select(*keys)
         rows = _null_safe(stored, gone, keys, "left_anti").unionByName(rows)
-    lake.overwrite(rows.checkpoint(), name)
-
-
-def check_buckets(stored_touched: DataFrame, key: str, buckets: int) -> None:
-    """Fail if stored rows sit in other buckets than ``buckets`` would give them.
-
-    A merge rewrites only the buckets of touched keys, so it must hash keys the
-    way the stored table did; a different bucket count would leave old rows behind.
-    """
-    moved = stored_touched.where(F.col(KEY_BUCKET) != key_bucket(key, buckets)).limit(1).count()
-    if moved:
-        raise ValueError(f"the stored table was written with a bucket count other than {buckets}")
+    lake.overwrite(rows, name)
 
 
 def _stored_or_empty(lake: Lake, name: str, schema: T.StructType) -> DataFrame:
@@ -224,6 +178,7 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
     schema = fact_schema(name)
     stored = _stored_or_empty(lake, name, schema)
     others = stored.where(F.col(LANDED_BATCH) != F.lit(batch_id))
+    landing_cols = [c for c in feed.landing_schema().fieldNames() if c != "raw_json"]
     candidates = first_loaded(new_rows.select(*feed.landing_schema().fieldNames()))
     hits = stored_rows_for_keys(others, new_rows, ["event_id"]).checkpoint()
     prior = hits.select(
@@ -241,7 +196,7 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
         kept = _null_safe(stored.join(batches, LANDED_BATCH, "left_semi"), replaced_keys, ["event_id"], "left_anti")
         lake.replace_partitions(kept.select(*schema.fieldNames()).checkpoint(), name, [LANDED_BATCH])
 
-    facts = _typed_facts(name, winners.select(*feed.landing_schema().fieldNames()))
+    facts = _typed_facts(name, winners.select(*landing_cols))
     facts = facts.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
     lake.replace_partitions(facts.select(*schema.fieldNames()).checkpoint(), name, [LANDED_BATCH])
     changed = lake.read(name, schema).where(F.col(LANDED_BATCH) == F.lit(batch_id)).select(
@@ -264,7 +219,7 @@ def build_facts(lake: Lake, name: str, landing: DataFrame, batch_id: int = 0) ->
 
 
 def dim_patients_schema() -> T.StructType:
-    """Stored patient dimension: its columns, the winning landing row, the key bucket."""
+    """Stored patient dimension: its columns and the winning landing row."""
     base = T.StructType(
         [
             T.StructField("patient_id", T.StringType()),
@@ -275,7 +230,7 @@ def dim_patients_schema() -> T.StructType:
             T.StructField("updated_at", T.TimestampType()),
         ]
     )
-    return _schema_with(base, {"latest": ADMISSIONS.landing_schema(), KEY_BUCKET: T.IntegerType()})
+    return _schema_with(base, {"latest": ADMISSIONS.landing_schema()})
 
 
 def read_dim_patients(lake: Lake) -> DataFrame:
@@ -283,7 +238,7 @@ def read_dim_patients(lake: Lake) -> DataFrame:
     return lake.read("dim_patients", dim_patients_schema()).select(*silver.DIM_PATIENTS_COLUMNS)
 
 
-def _patient_rows(candidates: DataFrame, stored: DataFrame | None, as_of, buckets: int) -> DataFrame:
+def _patient_rows(candidates: DataFrame, stored: DataFrame | None, as_of) -> DataFrame:
     """Winning landing row per patient, stamped ``as_of`` where the attributes changed.
 
     With no stored rows (a full build) every patient is new and is stamped ``as_of``.
@@ -306,17 +261,16 @@ def _patient_rows(candidates: DataFrame, stored: DataFrame | None, as_of, bucket
         "patient_id", "patient_name", "age", "gender", "insurance_type",
         stamp.alias("updated_at"),
         F.struct(*[F.col(c) for c in landing_cols]).alias("latest"),
-        key_bucket("patient_id", buckets).alias(KEY_BUCKET),
     )
 
 
-def build_dim_patients(lake: Lake, landing: DataFrame, as_of=None, buckets: int = DEFAULT_BUCKETS) -> None:
+def build_dim_patients(lake: Lake, landing: DataFrame, as_of=None) -> None:
     """Write the patient dimension from all landed rows, replacing what was there."""
-    rows = _patient_rows(landing, None, as_of, buckets)
-    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_patients", [KEY_BUCKET])
+    rows = _patient_rows(landing, None, as_of)
+    lake.overwrite(rows, "dim_patients")
 
 
-def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None) -> None:
     """Type 1 upsert: touched patients get their newest row overall.
 
     ``updated_at`` moves to ``as_of`` only for new patients and for patients whose
@@ -325,17 +279,16 @@ def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None, buckets: int
     schema = dim_patients_schema()
     stored = _stored_or_empty(lake, "dim_patients", schema)
     stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
-    check_buckets(stored_touched, "patient_id", buckets)
     candidates = new_rows.select(*ADMISSIONS.landing_schema().fieldNames()).unionByName(stored_touched.select("latest.*"))
-    rows = _patient_rows(candidates, stored_touched, as_of, buckets)
-    upsert_partitions(lake, "dim_patients", rows, ["patient_id"], KEY_BUCKET, schema)
+    rows = _patient_rows(candidates, stored_touched, as_of)
+    upsert_table(lake, "dim_patients", rows, ["patient_id"], schema)
 
 
 # Diagnosis dimension (type 3) ----------------------------------------------------------
 
 
 def dim_diagnoses_schema() -> T.StructType:
-    """Stored diagnosis dimension: its columns, the first and latest landing rows, the key bucket."""
+    """Stored diagnosis dimension: its columns, and the first and latest landing rows."""
     base = T.StructType(
         [
             T.StructField("patient_id", T.StringType()),
@@ -348,7 +301,7 @@ def dim_diagnoses_schema() -> T.StructType:
         ]
     )
     landing = DIAGNOSES.landing_schema()
-    return _schema_with(base, {"first": landing, "latest": landing, KEY_BUCKET: T.IntegerType()})
+    return _schema_with(base, {"first": landing, "latest": landing})
 
 
 def read_dim_diagnoses(lake: Lake) -> DataFrame:
@@ -356,7 +309,7 @@ def read_dim_diagnoses(lake: Lake) -> DataFrame:
     return lake.read("dim_diagnoses", dim_diagnoses_schema()).select(*silver.DIM_DIAGNOSES_COLUMNS)
 
 
-def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame, buckets: int) -> DataFrame:
+def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame) -> DataFrame:
     cols = DIAGNOSES.landing_schema().fieldNames()
     first = first_per_key(first_candidates.select(*cols), ["patient_id"], silver.diagnosis_first_order())
     latest = first_per_key(latest_candidates.select(*cols), ["patient_id"], silver.diagnosis_latest_order())
@@ -373,30 +326,27 @@ def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame, b
         (F.col("first.diagnosis_code") != F.col("latest.diagnosis_code")).alias("diagnosis_was_revised"),
         "first",
         "latest",
-        key_bucket("patient_id", buckets).alias(KEY_BUCKET),
     )
 
 
-def build_dim_diagnoses(lake: Lake, landing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def build_dim_diagnoses(lake: Lake, landing: DataFrame) -> None:
     """Write the diagnosis dimension from all landed rows, replacing what was there."""
-    rows = _diagnosis_rows(landing, landing, buckets)
-    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_diagnoses", [KEY_BUCKET])
+    rows = _diagnosis_rows(landing, landing)
+    lake.overwrite(rows, "dim_diagnoses")
 
 
-def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame) -> None:
     """Type 3 upsert: the latest record overall becomes current; the original
     changes only if a new record sorts before the stored first one."""
     schema = dim_diagnoses_schema()
     stored = _stored_or_empty(lake, "dim_diagnoses", schema)
     new_rows = new_rows.select(*DIAGNOSES.landing_schema().fieldNames())
     stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
-    check_buckets(stored_touched, "patient_id", buckets)
     rows = _diagnosis_rows(
         new_rows.unionByName(stored_touched.select("first.*")),
         new_rows.unionByName(stored_touched.select("latest.*")),
-        buckets,
     )
-    upsert_partitions(lake, "dim_diagnoses", rows, ["patient_id"], KEY_BUCKET, schema)
+    upsert_table(lake, "dim_diagnoses", rows, ["patient_id"], schema)
 
 
 # Physician dimension --------------------------------------------------------------------
@@ -420,7 +370,7 @@ PAIR_SCHEMAS = {
 
 
 def dim_physicians_schema() -> T.StructType:
-    """Stored physician dimension: its columns and the key bucket."""
+    """Stored physician dimension: its columns."""
     base = T.StructType(
         [
             T.StructField("physician_id", T.StringType()),
@@ -430,7 +380,7 @@ def dim_physicians_schema() -> T.StructType:
             T.StructField("last_activity", T.StringType()),
         ]
     )
-    return _schema_with(base, {KEY_BUCKET: T.IntegerType()})
+    return base
 
 
 def read_dim_physicians(lake: Lake) -> DataFrame:
@@ -448,7 +398,7 @@ def _append_new_pairs(lake: Lake, table: str, new_rows: DataFrame, other: str, b
     lake.replace_partitions(fresh, table, [LANDED_BATCH])
 
 
-def _physician_rows(lake: Lake, touched: DataFrame, activity: DataFrame, buckets: int) -> DataFrame:
+def _physician_rows(lake: Lake, touched: DataFrame, activity: DataFrame) -> DataFrame:
     """Dimension rows of touched physicians: counts from the pair tables, time bounds given."""
     counts = []
     for table, other, out in (
@@ -465,7 +415,6 @@ def _physician_rows(lake: Lake, touched: DataFrame, activity: DataFrame, buckets
         F.coalesce("wards_worked_in", F.lit(0)).cast("long").alias("wards_worked_in"),
         "first_activity",
         "last_activity",
-        key_bucket("physician_id", buckets).alias(KEY_BUCKET),
     )
 
 
@@ -475,17 +424,17 @@ def _activity(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_physicians(lake: Lake, landing: DataFrame, batch_id: int = 0, buckets: int = DEFAULT_BUCKETS) -> None:
+def build_dim_physicians(lake: Lake, landing: DataFrame, batch_id: int = 0) -> None:
     """Write the physician pair tables and dimension from all landed rows."""
     for table, other in ((PHYSICIAN_PATIENTS, "patient_id"), (PHYSICIAN_WARDS, "ward")):
         pairs = landing.where(F.col(other).isNotNull()).select("physician_id", other).distinct()
         lake.overwrite(pairs.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")), table, [LANDED_BATCH])
     activity = _activity(landing)
-    rows = _physician_rows(lake, activity.select("physician_id"), activity, buckets)
-    lake.overwrite(rows.repartition(KEY_BUCKET), "dim_physicians", [KEY_BUCKET])
+    rows = _physician_rows(lake, activity.select("physician_id"), activity)
+    lake.overwrite(rows, "dim_physicians")
 
 
-def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int) -> None:
     """Fold new admissions into physician activity without re-reading history.
 
     New (physician, patient) and (physician, ward) pairs are appended to the
@@ -497,7 +446,6 @@ def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets
     _append_new_pairs(lake, PHYSICIAN_WARDS, new_rows, "ward", batch_id)
     new_activity = _activity(new_rows)
     stored = stored_rows_for_keys(_stored_or_empty(lake, "dim_physicians", schema), new_activity, ["physician_id"])
-    check_buckets(stored, "physician_id", buckets)
     stored = stored.select("physician_id", "first_activity", "last_activity")
     activity = _activity(
         new_activity.select("physician_id", F.col("first_activity").alias("admit_timestamp"))
@@ -505,8 +453,8 @@ def merge_dim_physicians(lake: Lake, new_rows: DataFrame, batch_id: int, buckets
         .unionByName(stored.select("physician_id", F.col("first_activity").alias("admit_timestamp")))
         .unionByName(stored.select("physician_id", F.col("last_activity").alias("admit_timestamp")))
     )
-    rows = _physician_rows(lake, activity.select("physician_id"), activity, buckets)
-    upsert_partitions(lake, "dim_physicians", rows, ["physician_id"], KEY_BUCKET, schema)
+    rows = _physician_rows(lake, activity.select("physician_id"), activity)
+    upsert_table(lake, "dim_physicians", rows, ["physician_id"], schema)
 
 
 # KPI tables ------------------------------------------------------------------------------
@@ -539,7 +487,7 @@ def read_kpi(lake: Lake, name: str) -> DataFrame:
 
 def _upsert_kpi(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str], groups: DataFrame) -> None:
     """Replace the KPI rows of the affected ``groups`` with their recount ``rows``."""
-    upsert_small_table(lake, name, rows, keys, GOLD_SCHEMAS[name], replaced=groups)
+    upsert_table(lake, name, rows, keys, GOLD_SCHEMAS[name], replaced=groups)
 
 
 def refresh_bed_kpi(lake: Lake, inserted_bed_facts: DataFrame) -> None:
@@ -602,7 +550,7 @@ def refresh_bed_board(lake: Lake, inserted_bed_facts: DataFrame) -> None:
     """Recompute the rows of the beds that newly inserted events name."""
     touched = inserted_bed_facts.select("bed_id").distinct().checkpoint()
     rows = beds.bed_board(stored_rows_for_keys(read_facts(lake, "fact_bed_utilization"), touched, ["bed_id"]))
-    upsert_small_table(lake, "bed_board", rows, ["bed_id"], beds.BOARD_SCHEMA, replaced=touched)
+    upsert_table(lake, "bed_board", rows, ["bed_id"], beds.BOARD_SCHEMA, replaced=touched)
 
 
 KPI_REFRESHERS: dict[str, tuple[str, Callable[[Lake, DataFrame], None]]] = {
@@ -632,7 +580,7 @@ def merge_and_refresh_kpi(lake: Lake, name: str, new_rows: DataFrame, batch_id:
 
 
 def merge_landed(
-    lake: Lake, landing: dict[str, DataFrame], batch_id: int, as_of=None, buckets: int = DEFAULT_BUCKETS
+    lake: Lake, landing: dict[str, DataFrame], batch_id: int, as_of=None
 ) -> None:
     """Fold rows landed since the last run into all eight maintained tables.
 
@@ -643,9 +591,9 @@ def merge_landed(
     admissions = landing[ADMISSIONS.table]
     inserted_admissions = merge_facts(lake, "fact_admissions", admissions, batch_id)
     inserted_beds = merge_facts(lake, "fact_bed_utilization", landing[BED_EVENTS.table], batch_id)
-    merge_dim_patients(lake, admissions, as_of, buckets)
-    merge_dim_diagnoses(lake, landing[DIAGNOSES.table], buckets)
-    merge_dim_physicians(lake, admissions, batch_id, buckets)
+    merge_dim_patients(lake, admissions, as_of)
+    merge_dim_diagnoses(lake, landing[DIAGNOSES.table])
+    merge_dim_physicians(lake, admissions, batch_id)
     refresh_bed_kpi(lake, inserted_beds)
     refresh_er_kpi(lake, inserted_admissions)
     refresh_readmission_kpi(lake, inserted_admissions)

@@ -1,18 +1,19 @@
 """Tables stored as folders under one root, in a format Spark can write.
 
 A table named ``t`` lives at ``<root>/t.<format>``. Landing tables are only
-appended to; cleaned and KPI tables are overwritten whole, or, for incremental
-refreshes, per partition with Spark's dynamic partition overwrite, so rows in
-untouched partitions are never rewritten.
+appended to. Cleaned and KPI tables are overwritten whole: the new rows go to a
+folder of their own, and one small file, written last, names it as the table's
+current version. Until then, and if the write fails, readers get the version before.
+Each table keeps two folders, which versions take in turn, so the version before
+the current one stays readable until the next write begins.
 
 The default format is Parquet. Any format with a Spark writer can be named
-(``delta`` if its package is on the classpath). Parquet overwrites are not
-atomic: a failed refresh is repaired by running it again, since every cleaned
-and KPI table is a function of the landing tables.
+(``delta`` if its package is on the classpath).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,12 @@ ROW_COUNT_SCHEMA = T.StructType(
 )
 
 
+# Folders that the versions of a table take in turn.
+SLOTS = 2
+
+
 class Lake:
-    """A folder of named tables."""
+    """A folder of named tables. Each table has one writer at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -36,15 +41,32 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def _versions(self, name: str) -> str:
+        return f"{self.root}/{name}.versions"
+
+    def version(self, name: str) -> int | None:
+        """Number of the table's current version; None if it was never overwritten."""
+        marks = self.spark.read.option("recursiveFileLookup", "true")
+        try:
+            files = marks.text(self._versions(name)).inputFiles()
+        except AnalysisException:
+            return None
+        return max((int(re.search(r"/version=(\d+)/", f)[1]) for f in files), default=None)
+
+    def folder(self, name: str) -> str:
+        """Where the rows of the table's current version are."""
+        version = self.version(name)
+        return self.path(name) if version is None else f"{self.path(name)}/slot={version % SLOTS}"
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.path(name))
+        return reader.load(self.folder(name))
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.format(self.fmt).load(self.path(name)).schema
+            self.spark.read.format(self.fmt).load(self.folder(name)).schema
             return True
         except AnalysisException:
             return False
@@ -55,16 +77,20 @@ class Lake:
             self.spark.createDataFrame([], schema).write.format(self.fmt).mode("ignore").save(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Make the rows of ``df``, which may come from the table itself, its next version."""
+        version = (self.version(name) or 0) + 1
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        writer.save(f"{self.path(name)}/slot={version % SLOTS}")
+        done = self.spark.range(1).select(F.lit("complete").alias("value")).coalesce(1)
+        done.write.mode("overwrite").text(f"{self._versions(name)}/version={version}")
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.format(self.fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        writer.save(self.folder(name))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Rewrite only the partitions that ``df`` has rows for; leave all others untouched."""
@@ -73,21 +99,22 @@ class Lake:
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .save(self.path(name))
+            .save(self.folder(name))
         )
 
     def register(self, database: str, tables: dict[str, Sequence[str]]) -> None:
         """Name stored tables in the session catalog as ``database.<name>``, each with the given columns.
 
         Each name is a view of the table's folder, so it shows the columns that belong to the
-        table, not those that merges keep beside them, and rows written later too.
+        table, not those that merges keep beside them, and always its current version.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, columns in tables.items():
             listed = ", ".join(f"`{c}`" for c in columns)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {listed} FROM {self.fmt}.`{self.path(name)}`"
-            )
+            view = f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {listed} FROM {self.fmt}.`{self.path(name)}`"
+            if self.version(name) is not None:
+                view += f" WHERE slot = (SELECT max(version) % {SLOTS} FROM text.`{self._versions(name)}`)"
+            self.spark.sql(view)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per table: its name and the number of rows stored."""
