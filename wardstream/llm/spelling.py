@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 from math import ceil, log2, log10
 
@@ -71,7 +72,10 @@ def pivots(grams: list[tuple[int, int]]) -> list[int]:
 
 
 def _keys(words: DataFrame, ranks: dict[str, int]) -> DataFrame:
-    """word, n and last, the rank that ends its prefix, once for each key: those it looks up, and those it is found by."""
+    """word, n, its letters and last, the rank that ends its prefix, once for each key: those it looks up, and those it is found by.
+
+    letters has a bit for each letter that occurs an odd number of times. One edit changes two bits at most.
+    """
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,6 +84,7 @@ def _keys(words: DataFrame, ranks: dict[str, int]) -> DataFrame:
             out = []
             for word, n in zip(batch["word"], batch["n"], strict=True):
                 data, size = word.encode("latin-1"), len(word)
+                letters = reduce(lambda bits, c: bits ^ 1 << c % 61, data, 0)
                 found = [known[word[k : k + 2]] for k in range(size - 1)]
                 last = sorted(found)[PREFIX - 1]
                 # Every place of the last bigram belongs to the prefix, as an edit may change which comes first.
@@ -89,11 +94,11 @@ def _keys(words: DataFrame, ranks: dict[str, int]) -> DataFrame:
                 heads = [*accumulate((data[k : k + 1] for k in range(size)), lambda x, c: zlib.crc32(c, x), initial=0)]
                 tails = [*accumulate((data[k : k + 1] for k in reversed(range(size))), lambda x, c: zlib.crc32(c, x), initial=1)]
                 up_to, on = (lambda k: heads[k + 2] << 21), (lambda k: tails[size - k] << 21 | 1 << 20)
-                out += [(word, n, last, True, x | m & 0xFFFFF) for x in (up_to(left), on(right)) for m in (size - 1, size, size + 1)]
-                out += [(word, n, last, False, x | size & 0xFFFFF) for k in prefix for x in (up_to(k), on(k))]
-            yield pd.DataFrame(out, columns=["word", "n", "last", "looks_up", "key"]).astype({"looks_up": bool})
+                out += [(word, n, letters, last, True, x | m & 0xFFFFF) for x in (up_to(left), on(right)) for m in (size - 1, size, size + 1)]
+                out += [(word, n, letters, last, False, x | size & 0xFFFFF) for k in prefix for x in (up_to(k), on(k))]
+            yield pd.DataFrame(out, columns=["word", "n", "letters", "last", "looks_up", "key"]).astype({"looks_up": bool})
 
-    return words.mapInPandas(index, "word string, n long, last long, looks_up boolean, key long")
+    return words.mapInPandas(index, "word string, n long, letters long, last long, looks_up boolean, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -105,10 +110,10 @@ def near_words(words: DataFrame) -> DataFrame:
     # 90 letters make 8,100 bigrams at most.
     counts = words.select(pairs.alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
     keys = stored(_keys(words, {r["gram"]: k for k, r in enumerate(counts)}))
-    looking = keys.where("looks_up").select("key", "word", "n", "last")
-    there = keys.where("not looks_up").select("key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
+    looking = keys.where("looks_up").select("key", "word", "n", "letters", "last")
+    there = keys.where("not looks_up").select("key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"), F.col("last").alias("other_last"))
     # The word whose prefix ends first finds the other.
-    found = looking.join(there, "key").where("last <= other_last and word != other and levenshtein(word, other, 1) = 1")
+    found = looking.join(there, "key").where("last <= other_last and bit_count(letters ^ other_letters) <= 2 and word != other and levenshtein(word, other, 1) = 1")
     both = F.array(*(F.struct(F.col(a).alias("word"), F.struct(F.col(f"{b}n").alias("n"), F.col(c).alias("word")).alias("near")) for a, b, c in (("word", "other_", "other"), ("other", "", "word"))))
     return found.select(F.explode(both).alias("pair")).select("pair.*").distinct()
 
