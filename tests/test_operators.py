@@ -67,8 +67,7 @@ def test_message_texts_are_shuffled_for_ties_alone(spark, sf_small):
     from tests.test_plans import physical_plan
 
     plan = physical_plan(first_loaded(spark.read.parquet(f"{sf_small}/bronze_admissions.parquet")))
-    shuffles = [part.split("FileScan")[0] + part.split("ReadSchema")[1].split("\n")[0] for part in plan.split("Exchange")[1:] if "ReadSchema" in part]
-    # Texts are read on the branch that looks up tied events, and on no other.
-    with_text = [part for part in shuffles if "raw_json" in part]
-    assert len(with_text) < len(shuffles)
-    assert "LeftSemi" in plan.split("raw_json")[0]
+    picked, again = plan.split("row_number()", 1)
+    assert "Exchange hashpartitioning" in picked and "raw_json" not in picked
+    # Only events with ties are looked up again.
+    assert "LeftSemi" in again

@@ -14,8 +14,8 @@ from wardstream.sources.lake import Lake
 
 def test_named_tables_hold_their_columns_and_a_second_run_changes_nothing(spark, sf_small, tmp_path):
     runs = [
-        {r.table_name: (tuple(r.column_names), r.row_count) for r in jobs.set_up_named_tables(spark, sf_small, "ward_setup", str(tmp_path)).collect()}
-        for _ in range(2)
+        {r.table_name: (tuple(r.column_names), r.row_count) for r in jobs.set_up_named_tables(spark, sf_small, "ward_setup", root).collect()}
+        for root in (str(tmp_path), None)
     ]
     assert runs[0] == runs[1] and len(runs[0]) == 11
     for name, columns in TABLE_COLUMNS.items():

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstream.plans import beds, gold, history, incremental, quality, refresh, reports, silver
 from wardstream.session import use_utc
+from wardstream.sources import files as event_files
 from wardstream.sources import messages as msg
 from wardstream.sources.feeds import (
     ADMISSIONS,
@@ -29,12 +30,13 @@ from wardstream.sources.feeds import (
     MESSAGE_SCHEMA,
     REJECT_SCHEMA,
     REJECTS_TABLE,
+    feed_named,
 )
-from wardstream.sources.files import read_event_files
 from wardstream.sources.lake import Lake, work_root
-from wardstream.streaming import ingest, maintained
+from wardstream.streaming import ingest, maintained, named
 
 MESSAGES_TABLE = "feed_messages"
+BROKEN_FILES_TABLE = "broken_files"
 # Input files of one micro-batch, so that a backlog lands in steps.
 BATCH_SIZE = {"maxBytesPerTrigger": str(16 << 30)}
 
@@ -147,6 +149,11 @@ def match_beds_to_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return beds.match_beds_to_admissions(fact_bed_utilization(spark, data_dir), fact_admissions(spark, data_dir))
 
 
+def bed_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and ward: how long beds stood between a patient leaving and being available again."""
+    return beds.bed_turnaround_times(fact_bed_utilization(spark, data_dir))
+
+
 def readmissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day readmission rate by diagnosis category and by whether the diagnosis was revised."""
     return history.readmissions_by_diagnosis(fact_admissions(spark, data_dir), dim_diagnoses(spark, data_dir))
@@ -407,11 +414,14 @@ def set_up_named_tables(
 ) -> DataFrame:
     """First run on a new site: land all messages, build every table, and name them in ``database``.
 
-    Returns each table's columns and rows as found by name. Another run with the same
-    ``target_root`` keeps the tables and lands only new messages; without it the tables are
-    new and the names move to them.
+    Returns each table's columns and rows as found by name. The database keeps where its
+    tables are, ``target_root`` or else a new folder, so another run keeps the tables and
+    lands only new messages.
     """
-    lake = Lake(spark, target_root) if target_root else new_work_lake(spark, "named")
+    if not spark.catalog.databaseExists(database):
+        root = target_root or new_work_lake(spark, "named").root
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{root}'")
+    lake = Lake(spark, spark.catalog.getDatabase(database).locationUri)
     _land_pending(spark, data_dir, lake, landed_at=landed_at)
     refresh.refresh_tables(refresh.landing_tables(lake), lake, as_of)
     tables = {f.table: ingest.TARGET_COLUMNS[f.table] for f in FEEDS} | refresh.TABLE_COLUMNS
@@ -424,6 +434,52 @@ def set_up_named_tables(
     return reduce(DataFrame.unionByName, found)
 
 
+def land_backlog_by_name(spark: SparkSession, data_dir: str, database: str, limit: int, progress: str) -> DataFrame:
+    """Append the pending messages to the named landing tables of ``database``, at most ``limit`` at a time.
+
+    Other programs may write the tables too. Returns per table the rows before, those landed by this
+    run, and the messages of its largest batch. The next run with the same ``progress`` folder continues.
+    """
+    use_utc(spark)
+    before = named.row_counts(spark, database)
+    landed = named.land_by_name(spark, _stream_path(data_dir, MESSAGES_TABLE), database, limit, progress)
+    counts = [(table, before[table], rows, landed.largest_batch) for table, rows in landed.rows.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_landed bigint, largest_batch bigint")
+
+
+def recover_lost_messages(spark: SparkSession, data_dir: str, target_root: str, landed_at: str | None = None) -> DataFrame:
+    """Read all bus messages again and land exactly those that the landing tables at ``target_root`` lack."""
+    lake = Lake(spark, target_root)
+    return ingest.recover_lost(_messages(spark, data_dir), lake, incremental.run_batch("recover", uuid.uuid4().hex), landed_at)
+
+
+def run_daily_workflow(
+    spark: SparkSession, files: dict[str, str], target_root: str, as_of: str | None = REFRESH_TIME, landed_at: str | None = None
+) -> DataFrame:
+    """Publish the event files of all feeds, land the messages, refresh every table and list broken files.
+
+    ``files`` maps a feed's name to the path or pattern of its new files. Nothing of a broken file is
+    published; table ``broken_files`` names it. Returns the stored rows of the landing tables, the
+    quarantine, the eight refreshed tables and ``broken_files``.
+    """
+    use_utc(spark)
+    lake = Lake(spark, target_root)
+    messages, broken = [], []
+    for name, path in files.items():
+        feed = feed_named(name)
+        broken.append(event_files.broken_files(spark, path, feed).select(F.lit(name).alias("feed"), "*"))
+    lake.overwrite(reduce(DataFrame.unionByName, broken), BROKEN_FILES_TABLE)
+    for name, path in files.items():
+        feed = feed_named(name)
+        events = event_files.whole_event_files(spark, path, feed, lake.read(BROKEN_FILES_TABLE))
+        envelope = {"partition": F.lit(0), "timestamp": F.current_timestamp()}
+        messages.append(msg.encode_messages(events, feed, keep=("offset",)).withColumns(envelope).select(*MESSAGE_SCHEMA.fieldNames()))
+    msg.write_messages(reduce(DataFrame.unionByName, messages), lake.path(MESSAGES_TABLE))
+    _land_pending(spark, target_root, lake, landed_at=landed_at)
+    refreshed = refresh.refresh_tables(refresh.landing_tables(lake), lake, as_of)
+    return lake.row_counts((*ingest.INGEST_TARGETS, BROKEN_FILES_TABLE)).unionByName(refreshed)
+
+
 def reprocess_landed_messages(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
     """Decode the kept text of every landed row again, and write repaired landing tables.
 
@@ -459,7 +515,7 @@ def publish_event_files(
     where that isn't the usual one.
     """
     use_utc(spark)
-    sent = [msg.encode_messages(read_event_files(spark, path, feed), feed, (topics or {}).get(feed)) for feed, path in files.items()]
+    sent = [msg.encode_messages(event_files.read_event_files(spark, path, feed), feed, (topics or {}).get(feed)) for feed, path in files.items()]
     msg.write_messages(reduce(DataFrame.unionByName, sent), sink, fmt, options)
 
 

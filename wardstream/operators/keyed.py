@@ -1,4 +1,4 @@
-"""Per-key operators: newest or oldest row per key, and event de-duplication.
+"""Per-key operators: newest or oldest row per key, event de-duplication, and rows that a table lacks.
 
 ``first_per_key`` is a ``row_number() == 1`` filter next to its window. Spark
 plans it as a partial ``WindowGroupLimit`` before the shuffle and a final one
@@ -61,3 +61,17 @@ def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
     again = df.join(tied, df[key].eqNullSafe(tied["__tied"]), "left_semi")
     settled = picked.where(F.col("row") == F.col("other")).select("row.*")
     return settled.unionByName(first_per_key(again, [key], [asc(c) for c in LOAD_ORDER]).select(*columns))
+
+
+def missing_rows(rows: DataFrame, present: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows that agree in ``keys``, as many as there are beyond those in ``present``. NULL equals NULL.
+
+    Long texts are compared by their SHA-256, so that they aren't shuffled twice.
+    """
+    def key(df: DataFrame) -> DataFrame:
+        return df.withColumn("__key", F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256))
+
+    counts = key(present.select(*keys)).groupBy("__key").agg(F.count("*").alias("__present"))
+    nth = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    numbered = key(rows).withColumn("__nth", nth).join(counts, "__key", "left")
+    return numbered.where(F.col("__nth") > F.coalesce("__present", F.lit(0))).select(*rows.columns)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from wardstream.functions.columns import is_missing_text, percent, report_date
+from wardstream.functions.columns import SECONDS_PER_HOUR, is_missing_text, percent, report_date
 from wardstream.operators.intervals import latest_covering
+from wardstream.operators.sequence import previous_value
+from wardstream.plans.gold import AVAILABLE
 from wardstream.plans.silver import OCCUPIED
 
 BOARD_SCHEMA = T.StructType(
@@ -86,3 +88,31 @@ def match_beds_to_admissions(bed_facts: DataFrame, admission_facts: DataFrame) -
     return found.select(
         "event_id", "bed_id", "ward", "patient_id", "event_ts", "stay.admission_event_id", "stay.admission_ward", "stay.admit_ts"
     )
+
+
+def bed_turnaround_times(bed_facts: DataFrame, bucket_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+    """Per day and ward of the end: how long beds stood between a patient leaving and being available again.
+
+    A turnaround starts at the event right after an occupied one and ends at the bed's first
+    available event from there on, the same event included. If the bed is occupied again
+    before that, there is none. Times are in hours, exact to the microsecond.
+
+    Both look-backs run per bed and per ``bucket_seconds`` of time (see ``previous_value``),
+    so a bed with many events is spread over tasks.
+    """
+    def before(rows: DataFrame, value: str, out: str) -> DataFrame:
+        bucket = F.floor(F.unix_timestamp("event_ts") / F.lit(bucket_seconds))
+        return previous_value(rows, "bed_id", ["event_ts", "event_id", "status", "ward"], value, out, bucket)
+
+    known = bed_facts.where(~is_missing_text("bed_id") & ~is_missing_text("status") & F.col("event_ts").isNotNull())
+    events = before(known.select("event_id", "bed_id", "ward", "status", "event_ts"), "status", "status_before")
+    available = F.col("status") == AVAILABLE
+    left = (F.col("status_before") == OCCUPIED) & (F.col("status") != OCCUPIED)
+    # An occupied event between two others makes the later one a start, so starts and available events say enough.
+    marks = events.where(available | left).withColumns({"left": F.coalesce(left, F.lit(False)), "waiting_since": F.when(left & ~available, F.col("event_ts"))})
+    marks = before(marks, "waiting_since", "left_at")
+    start = F.when(F.col("left"), F.col("event_ts")).otherwise(F.col("left_at"))
+    micros = F.unix_micros("event_ts") - F.unix_micros(start)
+    hour = F.lit(SECONDS_PER_HOUR * 1e6)
+    return marks.where(available & start.isNotNull()).groupBy(report_date("event_ts").alias("report_date"), "ward").agg(
+        F.count("*").alias("turnarounds"), (F.sum(micros) / F.count("*") / hour).alias("avg_hours"), (F.max(micros) / hour).alias("longest_hours"))

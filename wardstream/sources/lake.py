@@ -2,7 +2,7 @@
 
 A table named ``t`` lives at ``<root>/t.<format>``. Landing tables are only
 appended to. Cleaned and KPI tables are overwritten whole: the new rows go to a
-folder of their own, and one small file, written last, names it as the table's
+folder of their own, and one small file, written last, makes it the table's
 current version. Until then, and if the write fails, readers get the version before.
 Each table keeps two folders, which versions take in turn, so the version before
 the current one stays readable until the next write begins.
@@ -13,6 +13,7 @@ The default format is Parquet. Any format with a Spark writer can be named
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 
@@ -62,9 +63,19 @@ class Lake:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.folder(name))
+        try:
+            return reader.load(self.folder(name))
+        except AnalysisException:
+            version = self.version(name)
+            if version is None:
+                raise
+            # Partitioned tables without rows have no file to tell their columns.
+            stored = self.spark.read.text(f"{self._versions(name)}/version={version}").first()["value"]
+            return reader.schema(T.StructType.fromJson(json.loads(stored))).load(self.folder(name))
 
     def exists(self, name: str) -> bool:
+        if self.version(name) is not None:
+            return True
         try:
             self.spark.read.format(self.fmt).load(self.folder(name)).schema
             return True
@@ -83,7 +94,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path(name)}/slot={version % SLOTS}")
-        done = self.spark.range(1).select(F.lit("complete").alias("value")).coalesce(1)
+        done = self.spark.range(1).select(F.lit(df.schema.json()).alias("value")).coalesce(1)
         done.write.mode("overwrite").text(f"{self._versions(name)}/version={version}")
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:

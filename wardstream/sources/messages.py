@@ -167,8 +167,8 @@ def rejected_messages(messages: DataFrame, topics: dict[str, str] | None = None)
     return rejected_rows(classify(messages, topics))
 
 
-def encode_messages(landing: DataFrame, feed: str | Feed, topic: str | None = None) -> DataFrame:
-    """Landing rows as keyed bus messages: ``topic, key, value``.
+def encode_messages(landing: DataFrame, feed: str | Feed, topic: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landing rows as keyed bus messages: ``topic, key, value``, and any ``keep`` columns.
 
     The key is the feed's key field as UTF-8 (NULL stays NULL); the value is a
     JSON object of exactly the event fields, with NULLs written as ``null``.
@@ -179,6 +179,7 @@ def encode_messages(landing: DataFrame, feed: str | Feed, topic: str | None = No
         F.lit(topic or f.topic).alias("topic"),
         F.encode(F.col(f.key_field), "UTF-8").alias("key"),
         F.encode(body, "UTF-8").alias("value"),
+        *keep,
     )
 
 

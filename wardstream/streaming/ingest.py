@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstream.operators.keyed import missing_rows
 from wardstream.plans.incremental import run_batch
 from wardstream.sources.feeds import FEEDS, MESSAGE_SCHEMA, REJECT_SCHEMA, REJECTS_TABLE
 from wardstream.sources.lake import Lake
@@ -147,3 +148,26 @@ def stream_to_bronze(
     return lake.row_counts(INGEST_TARGETS).select(
         F.col("table_name").alias("target_table"), F.col("row_count").alias("rows_appended")
     )
+
+
+def recover_lost(messages: DataFrame, lake: Lake, batch_id: int, landed_at: str | None = None) -> DataFrame:
+    """Append the accepted messages that the landing tables lack; landed rows stay as they are.
+
+    A landed row stands for one message of its feed with the same offset and text. Of the
+    messages alike in both, as many are appended as there are beyond the rows, so running
+    it again appends nothing, whatever broke off before. Returns per table_name the
+    accepted_messages, rows_before, recovered_rows and row_count.
+    """
+    stamp = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
+    classified, spark = classify(messages), lake.spark
+    found = []
+    for feed in FEEDS:
+        columns = feed.landing_schema().fieldNames()
+        accepted, there = landing_rows(classified, feed, stamp), lake.read(feed.table)
+        before, n = there.count(), accepted.count()
+        lost = missing_rows(accepted, there, ["source_offset", "raw_json"])
+        folder = f"{lake.path(feed.table)}/{LANDED_BATCH}={batch_id}"
+        lost.select(columns).write.format(lake.fmt).mode("append").save(folder)
+        after = lake.read(feed.table).count()
+        found.append((feed.table, n, before, after - before, after))
+    return spark.createDataFrame(found, "table_name string, accepted_messages bigint, rows_before bigint, recovered_rows bigint, row_count bigint")
