@@ -5,8 +5,8 @@ Jaccard similarity is 0.8 or more. Equal sets are merged first. The others carry
 minwise tokens: each node of a random tree picks a few token positions and
 branches its documents by the tokens there, so that similar sets stay together.
 Small nodes are compared exhaustively. A large node compares its documents with
-one pivot and branches on only while it holds documents of several groups; after the
-last branching it takes ever more pivots instead.
+one pivot and branches on only while it holds documents of several groups. After the
+last branching it takes more pivots, and then compares those still apart with all others.
 Every link is confirmed on the full sets.
 """
 
@@ -35,8 +35,8 @@ BRANCHES = 3
 DEPTH = 3
 #: Comparisons that a node makes at once, rather than branch.
 SMALL_NODE = 64
-#: Pivots of a node that is large after the last branching, and how many times more the next comparison takes.
-MORE_PIVOTS = 4
+#: Pivots of a node that is large after the last branching, before its documents are compared with all of it.
+MORE_PIVOTS = 16
 
 
 def _shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
@@ -172,15 +172,15 @@ def links(sets: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS) -> DataF
         rows = placed.where(~small).select("node", "id")
         if level < DEPTH - 1:
             rows = _branches(rows.join(sets.select("id", "tokens"), "id"))
-    # What is still large shares many tokens. More pivots each time join most of it, until all that is left are pivots.
-    pivots = MORE_PIVOTS
-    while not rows.isEmpty():
+    # What is still large shares many tokens. A few more pivots join most of it, and the rest is compared whole.
+    for pivots in (MORE_PIVOTS, None):
+        if rows.isEmpty():
+            break
         placed = _placed(rows, groups)
-        chosen = F.pmod(F.xxhash64("node", "id", F.lit(pivots)), F.lit(1 << 20)) * F.col("size") < pivots << 20
-        pairs = _pairs(placed, placed.where(small | chosen), sets)
+        chosen = F.pmod(F.xxhash64("node", "id"), F.lit(1 << 20)) * F.col("size") < (pivots or 0) << 20
+        pairs = _pairs(placed.where(outside), placed.where(chosen) if pivots else placed, sets)
         groups = components(groups.toDF("a", "b").union(_confirmed(pairs, sets, docs, words)))
-        rows = placed.where(~small & (F.col("size") > pivots)).select("node", "id")
-        pivots *= MORE_PIVOTS
+        rows = placed.select("node", "id")
     return groups
 
 
