@@ -31,14 +31,14 @@ def test_a_backlog_lands_in_bounded_batches_beside_other_writers(spark, sf_small
     given.write.saveAsTable(f"{database}.bronze_admissions")
     accepted = {f.table: decode_messages(spark.read.parquet(f"{sf_small}/feed_messages.parquet"), f).count() for f in FEEDS}
 
-    # The first run fails after some tables of its second batch have their rows.
+    # The first run fails in its second batch or later, between two tables if the batch has rows for several.
     append, appended = named.landing_rows, []
 
     def failing(classified, feed, stamp):
         appended.append(feed)
         rows = append(classified, feed, stamp)
         broken = F.when(F.col("source_offset") >= 0, F.raise_error(F.lit("made to fail for the test")).cast("string"))
-        return rows.withColumn("raw_json", broken) if len(appended) == 6 else rows
+        return rows.withColumn("raw_json", broken) if len(appended) > 4 else rows
 
     monkeypatch.setattr(named, "landing_rows", failing)
     with pytest.raises(Exception, match="made to fail"):

@@ -44,8 +44,10 @@ def create_named_tables(spark: SparkSession, database: str) -> None:
 
 def row_counts(spark: SparkSession, database: str) -> dict[str, int]:
     """Rows of each table as found by name; 0 for one that is absent."""
-    names = {name: f"`{database}`.`{name}`" for name in SCHEMAS}
-    return {name: spark.table(full).count() if spark.catalog.tableExists(full) else 0 for name, full in names.items()}
+    found = {name: f"`{database}`.`{name}`" for name in SCHEMAS if spark.catalog.tableExists(f"`{database}`.`{name}`")}
+    for full in found.values():
+        spark.catalog.refreshTable(full)
+    return {name: spark.table(found[name]).count() if name in found else 0 for name in SCHEMAS}
 
 
 def _noted_time(spark: SparkSession, folder: str, now: str) -> tuple[str, bool]:
@@ -95,4 +97,7 @@ def land_by_name(spark: SparkSession, bus: str, database: str, limit: int, progr
     messages = read_message_stream(spark, f"{progress}/messages", options={"maxFilesPerTrigger": str(files)})
     query = messages.writeStream.foreachBatch(lambda df, n: append_batch(df, database, f"{progress}/notes/batch={n}", landed))
     query.option("checkpointLocation", f"{progress}/landing").trigger(availableNow=True).start().awaitTermination()
+    # The stream writes in a session of its own, so this one still knows the old files.
+    for name in SCHEMAS:
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return landed
