@@ -11,7 +11,8 @@ broadcast, up to a fixed number; rarer words are merged where they are met.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -25,10 +26,12 @@ from wardstream.llm.storage import stored
 
 #: Stands for a space inside pieces.
 MARK = "▁"
-#: What is encoded by itself: marks with the word after them, or one control character.
-UNIT = re.compile(f"{MARK}*[^{MARK}\\x00-\\x1F]+|{MARK}+|[\\x00-\\x1F]")
-#: The same units, as Spark's regular expressions write them.
-UNIT_SQL = f"{MARK}*[^{MARK}\\x00-\\x1F]+|{MARK}+|[\\x00-\\x1F]"
+#: Punctuation, digits and symbols. Pieces never join these with letters.
+SIGNS = r"\x0D!-@\[-`{-~\xA1-\xBF\u2010-\u2580\u2582-\u2BFF"
+CONTROLS = r"\x00-\x0C\x0E-\x1F"
+#: What is encoded by itself: letters or signs with the marks before them, marks alone, or one control character.
+UNIT_SQL = f"{MARK}*(?:[^{MARK}{CONTROLS}{SIGNS}]+|[{SIGNS}]+)|{MARK}+|[{CONTROLS}]"
+UNIT = re.compile(UNIT_SQL)
 #: Words that are broadcast with their ids, some 40 bytes each.
 COMMON_WORDS = 200_000
 LONGEST_COMMON = 40
@@ -45,6 +48,8 @@ class Pieces:
         self.ids = {p: i for i, p in enumerate(self.names) if i not in special}
         self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(self.names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
+        if crossing := [p for p in self.ids if not UNIT.fullmatch(p)]:
+            raise ValueError(f"pieces that join letters with signs or words with each other: {crossing[:5]}")
         self.longest = max(map(len, self.ids))
         self.plain = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.names)]
         self.merged = lru_cache(1 << 18)(self._merged)
@@ -67,8 +72,12 @@ class Pieces:
         """Whether merging leaves these two pieces side by side."""
         return self.merged(self.names[left] + self.names[right]) == (left, right)
 
+    def plain_bytes(self, ids: Iterable[int]) -> bytes:
+        """What the ids stand for, in UTF-8."""
+        return b"".join(map(self.plain.__getitem__, ids))
+
     def decoded(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.plain.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return self.plain_bytes(ids.tolist()).decode(errors="replace")[1:]
 
 
 @lru_cache(2)
@@ -76,13 +85,25 @@ def _pieces(content: bytes) -> Pieces:
     return Pieces(content)
 
 
+class Encodings(dict):
+    """By unit: its ids as 32-bit integers in a row, and the bytes that they decode to. Units not held are merged."""
+
+    def __init__(self, pieces: Pieces, stream: bytes):
+        rows = pa.ipc.open_stream(stream).read_all()
+        super().__init__((word, self._both(pieces, ids)) for batch in rows.to_batches() for word, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        self._merged = lru_cache(1 << 18)(lambda unit: self._both(pieces, pieces._merged(unit)))
+
+    @staticmethod
+    def _both(pieces: Pieces, ids: Sequence[int]) -> tuple[bytes, bytes]:
+        return array("i", ids).tobytes(), pieces.plain_bytes(ids)
+
+    def __missing__(self, unit: str) -> tuple[bytes, bytes]:
+        return self._merged(unit)
+
+
 @lru_cache(1)
-def _table(stream: bytes) -> dict[str, bytes]:
-    """The ids of each word as 32-bit integers in a row."""
-    rows = pa.ipc.open_stream(stream).read_all().combine_chunks()
-    ids = rows["ids"].combine_chunks()
-    flat, at = ids.values.to_numpy().astype(np.int32).tobytes(), ids.offsets.to_pylist()
-    return {w: flat[4 * a : 4 * b] for w, a, b in zip(rows["word"].to_pylist(), at, at[1:], strict=False)}
+def _encodings(content: bytes, stream: bytes) -> Encodings:
+    return Encodings(_pieces(content), stream)
 
 
 def marked(text: str) -> str:
@@ -141,19 +162,21 @@ def encoded(docs: DataFrame, model_file: str, most: int = COMMON_WORDS) -> DataF
         stream.write_table(common)
     known = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, words = _pieces(content), _table(known.value)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _encodings(content, known.value)
         for batch in batches:
             for k in range(0, len(batch), 256):
-                part = batch.iloc[k : k + 256]
-                out = []
-                for text in part["text"]:
-                    units = UNIT.findall(marked(text if isinstance(text, str) else ""))
-                    ids = np.frombuffer(b"".join([words.get(u) or np.asarray(pieces.merged(u), np.int32).tobytes() for u in units]), np.int32)
-                    out.append((ids, len(ids), pieces.decoded(ids) == (text if isinstance(text, str) else "")))
-                yield pd.DataFrame(out, columns=["ids", "n_tokens", "restored"]).assign(doc_id=part["doc_id"].to_numpy())[["doc_id", "ids", "n_tokens", "restored"]]
-
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>, n_tokens long, restored boolean")
+                part = batch.slice(k, 256)
+                ids, restored = [], []
+                for text in part["text"].to_pylist():
+                    found = [table[u] for u in UNIT.findall(marked(text or ""))]
+                    ids.append(b"".join([f[0] for f in found]))
+                    restored.append(b"".join([f[1] for f in found])[1:] == (text or "").encode())
+                sizes = np.array([len(i) // 4 for i in ids])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(sizes), pa.array(restored, pa.bool_())], ["doc_id", "ids", "n_tokens", "restored"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, restored boolean")
 
 
 def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
