@@ -3,12 +3,13 @@
     python -m wardstream refresh DATA_DIR TARGET [--as-of TIME] [--database DB]
     python -m wardstream merge DATA_DIR TARGET --since TIME --batch-id N
     python -m wardstream land BUS_DIR TARGET [--kafka-servers HOSTS --topics A,B,C]
+    python -m wardstream compact TARGET
     python -m wardstream show JOB DATA_DIR [-n ROWS]
 
 ``refresh`` rebuilds the eight tables into TARGET, ``merge`` folds rows landed
 since TIME into them, ``land`` drains the bus into the landing tables under
-TARGET (resuming from its checkpoint there), and ``show`` prints the result of a
-read-only job such as ``readmission_report``.
+TARGET (resuming from its checkpoint there), ``compact`` merges the small files
+that landing leaves there, and ``show`` prints the result of a read-only job such as ``readmission_report``.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--topics", help="comma-separated topics to subscribe to (Kafka only)")
     land.add_argument("--database")
 
+    c = sub.add_parser("compact", help="merge the small files of the landing tables")
+    c.add_argument("target")
+
     d = sub.add_parser("daily", help="land pending messages, then rebuild the tables; run it again to continue")
     d.add_argument("data_dir")
     d.add_argument("target")
@@ -85,6 +89,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             messages = ingest.read_message_stream(spark, args.bus)
         ingest.stream_to_bronze(messages, lake, f"{lake.root}/_checkpoints/landing").show()
+    elif args.command == "compact":
+        jobs.compact_landing_tables(spark, args.target).show()
     elif args.command == "daily":
         jobs.drain_and_refresh(spark, args.data_dir, args.as_of, args.target).show()
     else:

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardstream.plans import beds, gold, history, incremental, quality, refresh, reports, silver
+from wardstream.plans import beds, compaction, gold, history, incremental, quality, refresh, reports, silver
 from wardstream.session import use_utc
 from wardstream.sources import files as event_files
 from wardstream.sources import messages as msg
@@ -453,6 +453,19 @@ def recover_lost_messages(spark: SparkSession, data_dir: str, target_root: str,
     return ingest.recover_lost(_messages(spark, data_dir), lake, incremental.run_batch("recover", uuid.uuid4().hex), landed_at)
 
 
+def compact_landing_tables(spark: SparkSession, target_root: str) -> DataFrame:
+    """Merge the small files of the landing tables at ``target_root``, while landing and reading go on.
+
+    Returns per table_name the row_count stored afterwards and the data files that hold the table before and after.
+    """
+    use_utc(spark)
+    lake, found = Lake(spark, target_root), []
+    for feed in FEEDS:
+        before, after = compaction.compact(lake, feed)
+        found.append((feed.table, refresh.landing_table(lake, feed).count(), before, after))
+    return spark.createDataFrame(found, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def run_daily_workflow(
     spark: SparkSession, files: dict[str, str], target_root: str, as_of: str | None = REFRESH_TIME, landed_at: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardstream.plans import gold, incremental, silver
+from wardstream.plans import compaction, gold, incremental, silver
 from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
 from wardstream.sources.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardstream.sources.lake import Lake
@@ -31,7 +31,7 @@ TABLE_COLUMNS = {
 
 def landing_table(lake: Lake, feed: Feed) -> DataFrame:
     """A landing table with exactly its landing columns (storage columns dropped)."""
-    return lake.read(feed.table).select(*[f.name for f in feed.landing_schema().fields])
+    return compaction.landing_rows_of(lake, feed)
 
 
 def landing_tables(lake: Lake) -> dict[str, DataFrame]:
