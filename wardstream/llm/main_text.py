@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What stands in a tag. Outside quotes it ends at the next "<", so tags left open don't each search the rest of the page.
+INSIDE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 #: Comments and declarations, elements whose content is no text, tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<[!?]{INSIDE}>|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)\b{INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({INSIDE})>", re.I | re.S)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that break the text; all others are part of the line around them.
 BLOCKS = frozenset(
