@@ -94,6 +94,22 @@ def schedule(targets: DataFrame) -> DataFrame:
     return ranked.where("rank < wanted").select("slot", "key", (F.col("rank") % F.col("blocks")).alias("block"))
 
 
+def _scaled(value: Column, by: str, over: str, more: Column | int = 0) -> Column:
+    """(value * by + more) / over, rounded down. The product of two longs needs a decimal."""
+    product = value.cast("decimal(19,0)") * F.col(by).cast("decimal(19,0)")
+    return F.call_function("div", product + more, F.col(over).cast("decimal(19,0)"))
+
+
+def block_start(block: Column) -> Column:
+    """First word of a block, where `source_size` words make `blocks` blocks of equal size, up to one word."""
+    return _scaled(block, "source_size", "blocks", F.col("blocks") - 1)
+
+
+def block_of(word: Column) -> Column:
+    """The block that holds a word of the source, as block_start cuts it."""
+    return _scaled(word, "blocks", "source_size")
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """One row per document: doc_id, size, source_size, target and taken.
 
@@ -109,11 +125,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     line = running_total(rows.where("size > 0").select("doc_id", "key", "size"), ["key"], F.xxhash64("doc_id", F.lit("shuffle")), "size", "start")
     blocks = F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.least("source_size", F.lit(LEAST_BLOCKS))).cast("long")
     line = line.join(targets.select("key", "source_size"), "key").withColumn("blocks", blocks).withColumn("end", F.col("start") + F.col("size"))
-    # Block j holds the words from j * source_size / blocks, rounded up, to the start of the next.
-    pieces = line.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("start") * F.col("blocks") / F.col("source_size")), F.floor((F.col("end") - 1) * F.col("blocks") / F.col("source_size")))))
-    begin, stop = (F.ceil((F.col("block") + k) * F.col("source_size") / F.col("blocks")) for k in (0, 1))
-    words = F.least("end", stop) - F.greatest("start", begin)
+    pieces = line.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("end") - 1))))
+    words = F.least("end", block_start(F.col("block") + 1)) - F.greatest("start", block_start(F.col("block")))
     taken = pieces.join(times, ["key", "block"]).groupBy("doc_id").agg(F.sum(words * F.col("times")).cast("long").alias("taken"))
     return rows.join(targets.drop("source"), "key").join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
