@@ -20,28 +20,33 @@ from wardstream.llm.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the quality rules reject."""
+    """Drop texts that the quality rules reject, null and empty ones among them. Repeated rows share one verdict."""
     return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates, by runs of five words."""
-    return docs.join(near_duplicates(docs, words=5).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of smallest id in each group of near duplicates, by runs of five words.
+
+    Null and empty texts resemble nothing and stay. Of rows that repeat a doc_id, one stays.
+    """
+    kept = docs.join(near_duplicates(docs, words=5).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the kind of personal data in place of each span."""
+    """Put the kind of personal data in place of each span. Every row stays, null and empty texts unchanged."""
     return masked(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it, to the nearest whole number; untaken ones go."""
-    taken = mixed_documents(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Repeat each document as often as the mix takes it, to the nearest whole number; untaken ones go, empty ones too."""
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = mixed_documents(docs).where("size > 0").select(F.explode(F.array_repeat("doc_id", times)).alias("doc_id"))
+    return docs.join(copies, "doc_id").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, ids, n_tokens and restored of each text."""
+    """doc_id, ids, n_tokens and restored of each text; a row for every copy."""
     return encoded(docs, tokenizer_file())
 
 

@@ -165,16 +165,23 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 
 def masked(docs: DataFrame) -> DataFrame:
-    """docs with each personal span of the text replaced by its kind in brackets, and n_chars recounted."""
+    """docs with each personal span of the text replaced by its kind in brackets, and n_chars recounted.
+
+    Other columns stay as they are, whatever their names. Null and empty texts stay too, and
+    repeated rows are each masked.
+    """
     rest = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     in_order = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("longest"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.aggregate(
         in_order, rest,
         lambda r, s: F.when(s["start"] < r["at"], F.struct(F.greatest(r["at"], s["end"]).alias("at"), r["done"].alias("done"))).otherwise(F.struct(
             s["end"].alias("at"),
-            F.concat(r["done"], F.substring("text", r["at"] + 1, s["start"] - r["at"]), F.lit("["), s["kind"], F.lit("]")).alias("done"))),
-        lambda r: F.concat(r["done"], F.substring("text", r["at"] + 1, F.char_length("text"))))
-    spans = personal_spans(docs).where(F.size("spans") > 0)
-    joined = docs.join(spans, "doc_id", "left")
-    changed = joined.withColumn("text", F.when(F.col("spans").isNotNull(), text).otherwise(F.col("text")))
-    return changed.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+            F.concat(r["done"], F.substring("doc.text", r["at"] + 1, s["start"] - r["at"]), F.lit("["), s["kind"], F.lit("]")).alias("done"))),
+        lambda r: F.concat(r["done"], F.substring("doc.text", r["at"] + 1, F.char_length("doc.text"))))
+    spans = personal_spans(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    # The row stays in a column of its own, so that no name of docs can clash with `spans`.
+    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
+    changed = joined.withColumn("text", F.when(F.col("spans").isNotNull(), text).otherwise(F.col("doc.text")))
+    n_chars = F.when(F.col("spans").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("doc.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return changed.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
