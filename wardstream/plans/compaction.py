@@ -21,8 +21,8 @@ from wardstream.plans.incremental import LANDED_BATCH
 from wardstream.sources.feeds import Feed
 from wardstream.sources.lake import Lake
 
-#: Bytes of small files that go into one large file.
-FILE_BYTES = 256 << 20
+#: Bytes of small files that go into one large file, or up to twice as many. One task writes each, and its rows take more room on the way.
+FILE_BYTES = 128 << 20
 
 
 def _groups(lake: Lake, feed: Feed) -> str:
