@@ -155,3 +155,13 @@ def test_refreshed_tables_are_named_in_the_catalog(spark, sf_small):
     counts = {r.table_name: r.row_count for r in jobs.refresh_tables(spark, sf_small, database="hospital_refresh").collect()}
     for name, n in counts.items():
         assert spark.table(f"hospital_refresh.{name}").count() == n, name
+
+
+def test_a_landed_batch_is_not_held_in_memory(spark, sf_small, tmp_path, monkeypatch):
+    messages = spark.read.parquet(f"{sf_small}/feed_messages.parquet")
+    kept = []
+    monkeypatch.setattr(type(messages), "persist", lambda df, *level: kept.append(df) or df)
+    lake = Lake(spark, str(tmp_path))
+    ingest.land_batch(messages, 1, lake)
+    assert sum(r.row_count for r in lake.row_counts(ingest.INGEST_TARGETS).collect()) == messages.count()
+    assert not kept

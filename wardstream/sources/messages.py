@@ -98,6 +98,15 @@ def classify(messages: DataFrame, topics: dict[str, str] | None = None) -> DataF
     return staged.withColumn("reason", reason)
 
 
+def classified_feed(messages: DataFrame, feed: Feed, topics: dict[str, str] | None = None) -> DataFrame:
+    """The messages of one feed, classified; those of other feeds aren't parsed.
+
+    Parsed messages take many times the room of stored ones. So a batch that goes to several
+    tables is read and parsed for each, and never held in memory as a whole.
+    """
+    return classify(messages.where(feed_of(F.col("topic"), topics) == F.lit(feed.name)), topics)
+
+
 def landing_rows(classified: DataFrame, feed: Feed, loaded_at: Column | None = None) -> DataFrame:
     """Accepted messages of one feed as rows of its landing table.
 

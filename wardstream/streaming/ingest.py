@@ -21,7 +21,7 @@ from wardstream.operators.keyed import missing_rows
 from wardstream.plans.incremental import run_batch
 from wardstream.sources.feeds import FEEDS, MESSAGE_SCHEMA, REJECT_SCHEMA, REJECTS_TABLE
 from wardstream.sources.lake import Lake
-from wardstream.sources.messages import classify, landing_rows, rejected_rows
+from wardstream.sources.messages import classified_feed, classify, landing_rows, rejected_rows
 
 LANDED_BATCH = "landed_batch"
 INGEST_TARGETS = tuple(f.table for f in FEEDS) + (REJECTS_TABLE,)
@@ -92,21 +92,17 @@ def land_batch(
     behind it, so newly landed rows always sort after the history they join.
     ``landed_at`` sets the time instead.
     """
-    classified = classify(batch, topics).persist()
-    try:
-        stamp = F.current_timestamp()
-        if not_before is not None:
-            stamp = F.greatest(stamp, F.lit(not_before).cast("timestamp"))
-        if landed_at is not None:
-            stamp = F.lit(landed_at).cast("timestamp")
-        outputs = {f.table: landing_rows(classified, f, stamp) for f in FEEDS}
-        outputs[REJECTS_TABLE] = rejected_rows(classified)
-        for table, rows in outputs.items():
-            rows.write.format(lake.fmt).mode("overwrite").save(
-                f"{lake.path(table)}/{LANDED_BATCH}={batch_id}"
-            )
-    finally:
-        classified.unpersist()
+    stamp = F.current_timestamp()
+    if not_before is not None:
+        stamp = F.greatest(stamp, F.lit(not_before).cast("timestamp"))
+    if landed_at is not None:
+        stamp = F.lit(landed_at).cast("timestamp")
+    outputs = {f.table: landing_rows(classified_feed(batch, f, topics), f, stamp) for f in FEEDS}
+    outputs[REJECTS_TABLE] = rejected_rows(classify(batch, topics))
+    for table, rows in outputs.items():
+        rows.write.format(lake.fmt).mode("overwrite").save(
+            f"{lake.path(table)}/{LANDED_BATCH}={batch_id}"
+        )
 
 
 def start_landing(
