@@ -205,6 +205,17 @@ def test_disguises_at_the_end_and_between_words_are_restored():
     assert "ass" not in spelling.words("as 5, as! as5")
 
 
+def test_every_labelled_text_counts_for_toxicity(spark):
+    # 30000 texts, made up for the test; "grobble" and "snarf" stand for insults, and "beside" only goes with one of them.
+    insult = F.expr("CASE WHEN id % 10000 = 7 THEN ' snarf' WHEN id % 10 = 0 THEN ' grobble beside' ELSE '' END")
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.hex(F.col("id")), insult).alias("text"), (insult != "").cast("int").alias("toxic"))
+    labelled = toxicity.labelled_texts(rows.drop("toxic"), rows.drop("text"))
+    assert labelled.count() == 30_000
+    model = toxicity.fitted(labelled)
+    assert model.signs == {"beside": 3000 / 3000.5, "snarf": 3 / 3.5}
+    assert dict(model.spelling_words)["text"] == 30_000
+
+
 def test_signs_of_toxicity_are_learned(spark, texts):
     # "grobble" stands for an insult, made up for the test
     rows = [(k, t + (" grobble" if k % 3 == 0 else ""), int(k % 3 == 0)) for k, t, *_ in texts[:60]]

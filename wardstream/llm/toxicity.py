@@ -17,7 +17,7 @@ from itertools import groupby
 from math import log
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstream.llm.storage import stored
@@ -35,10 +35,6 @@ SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]([ .*_-])(?=[^\W_](?![^\W_]))){2,24}[^
 LONGEST = 40
 #: Words that teach the language model, and those considered as signs of toxicity.
 MODEL_WORDS, SIGNS = 50_000, 2_000
-#: Labelled texts to learn from.
-LABELLED_TEXTS = 20_000
-#: Toxic texts from which signs are chosen.
-TOXIC_TEXTS = 5_000
 
 
 class Spelling:
@@ -114,26 +110,49 @@ class Spelling:
         return found
 
 
-def chosen_signs(texts: list[list[str]], clean: dict[str, float]) -> dict[str, float]:
+def chosen_signs(held: DataFrame, counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Signs of toxicity, with the share of texts holding each that are toxic.
 
-    Words come in order of the toxic texts that hold them, less three times the clean
-    ones. One is a sign if it marks three texts that no earlier sign marks, or six
-    that no single earlier sign accounts for; words that merely stand beside a sign,
-    as in copies of one text, do neither.
+    ``counts`` has the toxic and clean texts of each considered word, in the order of toxic
+    texts less three times the clean ones; ``held`` has the considered words of toxic texts in
+    that order, and the number n of texts with the same ones. A word is a sign if it marks three texts
+    that no earlier sign marks, or six that no single earlier sign accounts for; words that merely
+    stand beside a sign, as in copies of one text, do neither.
+
+    Each round counts, over all texts, how many a word marks alone at least and at most while
+    earlier words are open. That settles most words at once, and the first open one always.
     """
-    holding = defaultdict(set)
-    for k, words in enumerate(texts):
-        for w in words:
-            holding[w].add(k)
-    gain = {w: len(k) - 3 * clean.get(w, 0) for w, k in holding.items()}
-    signs, covered = {}, set()
-    for word in sorted(gain, key=lambda w: (-gain[w], w)):
-        own = holding[word]
-        if gain[word] >= 3 and (len(own - covered) >= 3 or gain[word] >= 6 and all(len(own & holding[s]) < 0.8 * len(own) for s in signs)):
-            signs[word] = len(own) / (len(own) + clean.get(word, 0) + 0.5)
-            covered |= own
-    return signs
+    place = {word: k for k, word in enumerate(counts)}
+    pairs = held.select("n", F.posexplode("words").alias("at", "word"), "words").select("n", "word", F.explode(F.slice("words", F.lit(1), F.col("at"))).alias("earlier"))
+    own = held.sparkSession.createDataFrame([(w, n) for w, (n, _) in counts.items()], "word string, own long")
+    beside = defaultdict(list)
+    shared = pairs.groupBy("word", "earlier").agg(F.sum("n").alias("both")).join(F.broadcast(own), "word").where("both >= 0.8 * own")
+    for r in shared.select("word", "earlier").collect():
+        beside[r["word"]].append(r["earlier"])
+    signs, dropped, left = [], [], list(counts)
+    while left:
+        open_words = F.array_except("words", _words(dropped))
+        first = F.array_position(F.transform(open_words, lambda w: F.array_contains(_words(signs), w)), True).cast("int")
+        reached = F.when(first > 0, F.slice(open_words, F.lit(1), first)).otherwise(open_words)
+        marked = held.select("n", F.posexplode(reached).alias("at", "word")).groupBy("word").agg(
+            F.sum(F.when(F.col("at") == 0, F.col("n")).otherwise(0)).alias("least"), F.sum("n").alias("most"))
+        alone = {r["word"]: (r["least"], r["most"]) for r in marked.collect()}
+        taken, gone, still = set(signs), set(dropped), []
+        for word in left:
+            (least, most), (toxic, clean) = alone.get(word, (0, 0)), counts[word]
+            apart = toxic - 3 * clean >= 6 and not taken.intersection(beside[word])
+            if least >= 3 or apart and gone.issuperset(beside[word]):
+                taken.add(word)
+            elif most < 3 and not apart:
+                gone.add(word)
+            else:
+                still.append(word)
+        signs, dropped, left = sorted(taken, key=place.get), sorted(gone, key=place.get), still
+    return {w: counts[w][0] / (sum(counts[w]) + 0.5) for w in signs}
+
+
+def _words(words: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, words)).cast("array<string>")
 
 
 class Model:
@@ -154,29 +173,26 @@ class Model:
         return score
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED_TEXTS) -> DataFrame:
-    """doc_id, text and toxic of about `most` labelled documents, or all if there are fewer, chosen by a hash of their ids."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
-    share = min(1.0, most / max(known.count(), 1))
-    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    return stored(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"))
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, text and toxic of all labelled documents."""
+    return docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
 
 
 def fitted(labelled: DataFrame) -> Model:
-    """Learn from rows (doc_id, text, toxic) whose label isn't null. Equal texts count once."""
+    """Learn from all rows (doc_id, text, toxic) whose label isn't null. Equal texts count once."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    texts = labelled.where("toxic is not null and text is not null").groupBy(F.xxhash64("text").alias("text_id")).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    texts = stored(labelled.where("toxic is not null and text is not null").groupBy(F.xxhash64("text").alias("text_id")).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    rows = labelled.select("doc_id", words.alias("words")).join(texts.select("doc_id", "toxic"), "doc_id")
+    rows = stored(labelled.select("doc_id", words.alias("words")).join(texts.select("doc_id", "toxic"), "doc_id"))
     counts = stored(rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum("toxic").cast("long").alias("toxic"), F.sum(1 - F.col("toxic")).cast("long").alias("clean")).where("toxic + clean > 1"))
     common = [(r["word"], r["n"]) for r in counts.select("word", (F.col("toxic") + F.col("clean")).alias("n")).orderBy(F.desc("n"), "word").limit(MODEL_WORDS).collect()]
-    signs = counts.where("toxic >= 3 and toxic > 3 * clean").orderBy(F.col("clean") * 3 - F.col("toxic"), "word").limit(SIGNS).collect()
-    known = F.array(*(F.lit(r["word"]) for r in signs)).cast("array<string>")
-    some = rows.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXIC_TEXTS).select(F.array_intersect("words", known).alias("words"))
-    held = [r["words"] for r in some.collect()]
-    found = chosen_signs(held, {r["word"]: r["clean"] * len(held) / max(total.get(1, 0), 1) for r in signs})
-    missed = sum(not found.keys() & set(w) for w in held) / max(len(held), 1) * total.get(1, 0)
+    signs = counts.where("toxic >= 3 and toxic - 3 * clean >= 3").orderBy(F.col("clean") * 3 - F.col("toxic"), "word").limit(SIGNS).collect()
+    considered = {r["word"]: (r["toxic"], r["clean"]) for r in signs}
+    held = stored(rows.where("toxic = 1").groupBy(F.array_intersect(_words(considered), "words").alias("words")).agg(F.count("*").alias("n")))
+    found = chosen_signs(held, considered)
+    of, without = held.agg(F.sum("n"), F.sum(F.when(F.arrays_overlap("words", _words(found)), 0).otherwise(F.col("n")))).first()
+    missed = (without or 0) / (of or 1) * total.get(1, 0)
     return Model(found, min((missed + 1) / (missed + total.get(0, 0) + 20), 0.25), common)
 
 
