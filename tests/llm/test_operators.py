@@ -216,6 +216,15 @@ def test_every_labelled_text_counts_for_toxicity(spark):
     assert dict(model.spelling_words)["text"] == 30_000
 
 
+def test_equal_labelled_texts_are_found_without_moving_texts(spark):
+    docs = spark.createDataFrame([(k, f"text {k % 3}") for k in range(9)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    keys = toxicity.labelled_texts(docs, labels).select("doc_id", "text_id", "toxic")
+    assert keys.groupBy("text_id").count().count() == 3
+    below = keys._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    assert "AS text_id" in below and "BroadcastHashJoin" not in keys._jdf.queryExecution().executedPlan().toString()
+
+
 def test_signs_of_toxicity_are_learned(spark, texts):
     # "grobble" stands for an insult, made up for the test
     rows = [(k, t + (" grobble" if k % 3 == 0 else ""), int(k % 3 == 0)) for k, t, *_ in texts[:60]]

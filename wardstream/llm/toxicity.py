@@ -174,14 +174,23 @@ class Model:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of all labelled documents."""
-    return docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    """doc_id, text, text_id and toxic of all labelled documents.
+
+    Labels grow with the documents, so both are sorted at any size and no label table is broadcast.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    return texts.join(labels.where("toxic is not null").select("doc_id", "toxic").hint("merge"), "doc_id")
 
 
 def fitted(labelled: DataFrame) -> Model:
-    """Learn from all rows (doc_id, text, toxic) whose label isn't null. Equal texts count once."""
+    """Learn from all rows (doc_id, text, toxic) whose label isn't null. Equal texts count once.
+
+    With the text_id of labelled_texts, equal texts are found without moving the texts themselves.
+    """
+    if "text_id" not in labelled.columns:
+        labelled = labelled.withColumn("text_id", F.xxhash64("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    texts = stored(labelled.where("toxic is not null and text is not null").groupBy(F.xxhash64("text").alias("text_id")).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    texts = stored(labelled.where("toxic is not null and text is not null").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     rows = stored(labelled.select("doc_id", words.alias("words")).join(texts.select("doc_id", "toxic"), "doc_id"))
     counts = stored(rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
