@@ -71,3 +71,14 @@ def test_message_texts_are_shuffled_for_ties_alone(spark, sf_small):
     assert "Exchange hashpartitioning" in picked and "raw_json" not in picked
     # Only events with ties are looked up again.
     assert "LeftSemi" in again
+
+
+def test_first_loaded_joins_only_texts_that_a_tie_may_need(spark, scratch):
+    rows = [(f"e{k}", k % 3, 0, "2026-01-01", f"text {k} {copy}") for k in range(300) for copy in range(2)]
+    rows += [("tie", 1, 0, "2026-01-01", "b"), ("tie", 2, 0, "2026-01-01", "a"), (None, 3, 0, "2026-01-01", "d"), (None, 4, 0, "2026-01-01", "c")]
+    spark.createDataFrame(rows, "event_id string, n int, source_offset int, loaded_at string, raw_json string").write.parquet(f"{scratch}/rows")
+    found = first_loaded(spark.read.parquet(f"{scratch}/rows"))
+    kept = {r["event_id"]: r["n"] for r in found.collect()}
+    assert kept == {f"e{k}": k % 3 for k in range(300)} | {"tie": 2, None: 4}
+    joined = found._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[1]
+    assert "array_contains(scalar-subquery" in joined

@@ -18,6 +18,8 @@ from pyspark.sql import Window
 # Tie-breakers of the first-loaded rule: earliest load, then lowest bus offset,
 # then the smaller message text, so the choice never depends on row order.
 LOAD_ORDER = ("loaded_at", "source_offset", "raw_json")
+# Parts of the hash range of event ids, by which texts are left out that no tie needs.
+TIE_PARTS = 1024
 
 
 def asc(c: str) -> Column:
@@ -58,7 +60,10 @@ def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
     row = F.struct(*columns)
     picked = first.groupBy(key).agg(F.min(row).alias("row"), F.max(row).alias("other"))
     tied = picked.where(F.col("row") != F.col("other")).select(F.col(key).alias("__tied"))
-    again = df.join(tied, df[key].eqNullSafe(tied["__tied"]), "left_semi")
+    # The parts of the keys' hash range that hold ties are few, mostly none. Texts outside them aren't shuffled for the join.
+    part = F.pmod(F.xxhash64(key), F.lit(TIE_PARTS))
+    parts = tied.agg(F.collect_set(F.pmod(F.xxhash64("__tied"), F.lit(TIE_PARTS)))).scalar()
+    again = df.where(F.array_contains(parts, part)).join(tied, df[key].eqNullSafe(tied["__tied"]), "left_semi")
     settled = picked.where(F.col("row") == F.col("other")).select("row.*")
     return settled.unionByName(first_per_key(again, [key], [asc(c) for c in LOAD_ORDER]).select(*columns))
 

@@ -184,10 +184,11 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
     prior = hits.select(
         "event_id", F.struct(*KEPT_ORDER).alias("__prior_order"), F.col(LANDED_BATCH).alias("__prior_batch")
     )
-    joined = _null_safe(candidates, prior, ["event_id"], "left")
     earlier = F.struct(*KEPT_ORDER) < F.col("__prior_order")
-    winners = joined.where(F.col("__prior_batch").isNull() | earlier)
-    replaced_keys = joined.where(F.col("__prior_batch").isNotNull() & earlier).select("event_id").checkpoint()
+    winners = _null_safe(candidates, prior, ["event_id"], "left").where(F.col("__prior_batch").isNull() | earlier)
+    # Only copies of stored events can replace any, so the others aren't sorted for this.
+    again = first_loaded(stored_rows_for_keys(new_rows.select(*feed.landing_schema().fieldNames()), hits, ["event_id"]))
+    replaced_keys = _null_safe(again, prior, ["event_id"], "inner").where(earlier).select("event_id").checkpoint()
 
     old_versions = None
     if replaced_keys.count() > 0:
@@ -198,7 +199,8 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
 
     facts = _typed_facts(name, winners.select(*landing_cols))
     facts = facts.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
-    lake.replace_partitions(facts.select(*schema.fieldNames()).checkpoint(), name, [LANDED_BATCH])
+    # These rows come from the new ones and the checkpointed hits, never from the table that they are written to.
+    lake.replace_partitions(facts.select(*schema.fieldNames()), name, [LANDED_BATCH])
     changed = lake.read(name, schema).where(F.col(LANDED_BATCH) == F.lit(batch_id)).select(
         *cols, F.lit(False).alias(OLD_VERSION)
     )
@@ -281,7 +283,7 @@ def merge_dim_patients(lake: Lake, new_rows: DataFrame, as_of=None) -> None:
     stored_touched = stored_rows_for_keys(stored, new_rows, ["patient_id"])
     candidates = new_rows.select(*ADMISSIONS.landing_schema().fieldNames()).unionByName(stored_touched.select("latest.*"))
     rows = _patient_rows(candidates, stored_touched, as_of)
-    upsert_table(lake, "dim_patients", rows, ["patient_id"], schema)
+    upsert_table(lake, "dim_patients", rows, ["patient_id"], schema, replaced=new_rows.select("patient_id").distinct())
 
 
 # Diagnosis dimension (type 3) ----------------------------------------------------------
@@ -346,7 +348,7 @@ def merge_dim_diagnoses(lake: Lake, new_rows: DataFrame) -> None:
         new_rows.unionByName(stored_touched.select("first.*")),
         new_rows.unionByName(stored_touched.select("latest.*")),
     )
-    upsert_table(lake, "dim_diagnoses", rows, ["patient_id"], schema)
+    upsert_table(lake, "dim_diagnoses", rows, ["patient_id"], schema, replaced=new_rows.select("patient_id").distinct())
 
 
 # Physician dimension --------------------------------------------------------------------
