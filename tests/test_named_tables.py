@@ -52,6 +52,13 @@ def test_a_backlog_lands_in_bounded_batches_beside_other_writers(spark, sf_small
         assert any(r.rows_landed for r in found.values()) != again
 
 
+@pytest.mark.parametrize("limit", [1, 7, 100, 2577, 25763, 257639, 20_000_003])
+def test_many_tasks_share_a_batch_of_any_size(limit):
+    files, messages = named.batch_files(limit)
+    assert 0.99 * limit < files * messages <= limit
+    assert files >= min(limit, 16) and messages <= 25_000
+
+
 def test_broken_files_are_named_and_nothing_of_them_is_used(spark, tmp_path):
     # Made up for the test: two whole files, one that breaks off, one that is no JSON, and an empty list.
     events = [dict.fromkeys(ADMISSIONS.event_fields) | {"event_id": f"e{k}", "patient_id": "p", "age": k, "ward": "ICU"} for k in range(30)]

@@ -22,8 +22,10 @@ from wardstream.streaming.ingest import read_message_stream
 
 SCHEMAS = {f.table: f.landing_schema() for f in FEEDS} | {
     REJECTS_TABLE: T.StructType([*REJECT_SCHEMA.fields, T.StructField("loaded_at", T.TimestampType())])}
-# Most files that a batch is cut into, so that many tasks share it.
+# Fewest files that a batch is cut into, so that many tasks share it, unless it has fewer messages.
 FILES_PER_BATCH = 16
+# Most messages of a file, so that a task's share of a batch doesn't grow with the batch.
+MESSAGES_PER_FILE = 25_000
 
 
 @dataclass
@@ -83,6 +85,13 @@ def append_batch(batch: DataFrame, database: str, notes: str, landed: Landed) ->
         classified.unpersist()
 
 
+def batch_files(limit: int) -> tuple[int, int]:
+    """Files of a batch and messages of a file, so that a batch has ``limit`` messages, or few less where no number of files divides it."""
+    fewest = min(limit, max(FILES_PER_BATCH, -(-limit // MESSAGES_PER_FILE)))
+    files = max(range(fewest, fewest + 3 * FILES_PER_BATCH), key=lambda n: (limit // n * n, -n))
+    return files, limit // files
+
+
 def land_by_name(spark: SparkSession, bus: str, database: str, limit: int, progress: str) -> Landed:
     """Land all pending messages of the folder ``bus`` in batches of ``limit`` at most, and report what was appended.
 
@@ -90,8 +99,8 @@ def land_by_name(spark: SparkSession, bus: str, database: str, limit: int, progr
     lie in a few large files, so it is first cut into small ones, of which each batch takes a fixed number.
     """
     create_named_tables(spark, database)
-    files = max(range(1, min(FILES_PER_BATCH, limit) + 1), key=lambda n: (limit // n * n, n))
-    cut = read_message_stream(spark, bus).writeStream.format("parquet").option("maxRecordsPerFile", limit // files)
+    files, messages_per_file = batch_files(limit)
+    cut = read_message_stream(spark, bus).writeStream.format("parquet").option("maxRecordsPerFile", messages_per_file)
     cut.options(path=f"{progress}/messages", checkpointLocation=f"{progress}/cut").trigger(availableNow=True).start().awaitTermination()
     landed = Landed()
     messages = read_message_stream(spark, f"{progress}/messages", options={"maxFilesPerTrigger": str(files)})
