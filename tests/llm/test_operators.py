@@ -271,6 +271,18 @@ def test_pieces_match_the_library_and_decode(docs, texts):
         assert found[i]["ids"] == library.encode(text or "") and found[i]["restored"] and decoded[i]["text"] == (text or "")
 
 
+def test_units_are_counted_as_they_are_encoded(texts):
+    odd = [t for _, t, *_ in texts if t] + ["  two  marks ", f"own{pieces.MARK} mark", f"{pieces.MARK} a{pieces.MARK}b", "a\n\n b\r c,d  ", " ", "x" + " " * 9]
+    assert pieces.unit_counts(odd) == Counter(u for t in odd for u in pieces.UNIT.findall(pieces.marked(t)))
+
+
+def test_restored_tells_whether_decoding_gives_back_the_text(spark):
+    rows = [(1, "plain words, twice  spaced \x01 😀"), (2, f"own{pieces.MARK}mark"), (3, pieces.MARK), (4, " "), (5, None)]
+    encoded = pieces.encoded(spark.createDataFrame(rows, "doc_id long, text string"), MODEL, most=5)
+    decoded = {r["doc_id"]: r["text"] for r in pieces.decoded(encoded, MODEL).collect()}
+    assert {r["doc_id"]: r["restored"] for r in encoded.collect()} == {k: decoded[k] == (t or "") for k, t in rows}
+
+
 def test_pieces_cut_between_letters_and_signs(spark):
     library = SentencePieceProcessor(model_file=MODEL)
     rows = ["f(x);\r\n  y = [a_1,b2]", "l'été, «déjà»… 3²=9 — “so”.\r", "a\tb\x00c \x0d", "don’t: 12,5% (µm) ªº  .", "नमस्ते दुनिया, привет!мир"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -30,11 +31,14 @@ MARK = "▁"
 SIGNS = r"\x0D!-@\[-`{-~\xA1-\xBF\u2010-\u2580\u2582-\u2BFF"
 CONTROLS = r"\x00-\x0C\x0E-\x1F"
 #: What is encoded by itself: letters or signs with the marks before them, marks alone, or one control character.
-UNIT_SQL = f"{MARK}*(?:[^{MARK}{CONTROLS}{SIGNS}]+|[{SIGNS}]+)|{MARK}+|[{CONTROLS}]"
-UNIT = re.compile(UNIT_SQL)
+UNIT_PATTERN = f"{MARK}*(?:[^{MARK}{CONTROLS}{SIGNS}]+|[{SIGNS}]+)|{MARK}+|[{CONTROLS}]"
+UNIT = re.compile(UNIT_PATTERN)
+MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Words that are broadcast with their ids, some 40 bytes each.
 COMMON_WORDS = 200_000
 LONGEST_COMMON = 40
+#: Rank of neighbours that make no piece.
+APART = float("inf")
 
 
 class Pieces:
@@ -57,15 +61,15 @@ class Pieces:
     def _merged(self, unit: str) -> tuple[int, ...]:
         """Ids of one unit: the neighbours of best score merge first, the leftmost on ties."""
         parts, rank = list(unit), self.ranks.get
-        joined = [rank(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-        while joined and (best := min(joined)) < np.inf:
+        joined = [rank(a + b, APART) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (best := min(joined)) < APART:
             k = joined.index(best)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            parts[k] += parts.pop(k + 1)
             del joined[k]
             if k:
-                joined[k - 1] = rank(parts[k - 1] + parts[k], np.inf)
+                joined[k - 1] = rank(parts[k - 1] + parts[k], APART)
             if k < len(joined):
-                joined[k] = rank(parts[k] + parts[k + 1], np.inf)
+                joined[k] = rank(parts[k] + parts[k + 1], APART)
         return tuple(i for p in parts for i in ((self.ids[p],) if p in self.ids else (self.bytes[b] for b in p.encode())))
 
     def apart(self, left: int, right: int) -> bool:
@@ -86,20 +90,30 @@ def _pieces(content: bytes) -> Pieces:
 
 
 class Encodings(dict):
-    """By unit: its ids as 32-bit integers in a row, and the bytes that they decode to. Units not held are merged."""
+    """By unit: its ids as 32-bit integers in a row. Units not held are merged."""
 
     def __init__(self, pieces: Pieces, stream: bytes):
+        #: Units met whose ids decode to something else.
+        self.altered: set[str] = set()
+        self._pieces = pieces
         rows = pa.ipc.open_stream(stream).read_all()
-        super().__init__((word, self._both(pieces, ids)) for batch in rows.to_batches() for word, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        self._merged = lru_cache(1 << 18)(lambda unit: self._both(pieces, pieces._merged(unit)))
+        super().__init__((word, self._checked(word, ids)) for batch in rows.to_batches() for word, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        self._merged = lru_cache(1 << 18)(lambda unit: self._checked(unit, pieces._merged(unit)))
 
-    @staticmethod
-    def _both(pieces: Pieces, ids: Sequence[int]) -> tuple[bytes, bytes]:
-        return array("i", ids).tobytes(), pieces.plain_bytes(ids)
+    def _checked(self, unit: str, ids: Sequence[int]) -> bytes:
+        if self._pieces.plain_bytes(ids) != unit.replace(MARK, " ").encode():
+            self.altered.add(unit)
+        return array("i", ids).tobytes()
 
-    def __missing__(self, unit: str) -> tuple[bytes, bytes]:
+    def __missing__(self, unit: str) -> bytes:
         return self._merged(unit)
 
+    def encoded(self, text: str) -> tuple[bytes, bool]:
+        """The ids of a text, and whether they decode to it. A mark in the text itself decodes to a space."""
+        units = UNIT.findall(marked(text))
+        ids = b"".join(map(self.__getitem__, units))
+        return ids, MARK not in text and (not self.altered or self.altered.isdisjoint(units))
+
 
 @lru_cache(1)
 def _encodings(content: bytes, stream: bytes) -> Encodings:
@@ -111,11 +125,31 @@ def marked(text: str) -> str:
     return MARK + text.replace(" ", MARK) if text else ""
 
 
+def unit_counts(texts: Iterable[str]) -> dict[str, int]:
+    """How often each unit occurs in the texts. Repeated words are cut into units once."""
+    words: Counter[str] = Counter()
+    for text in texts:
+        seen = marked(text)
+        # A unit may begin with several marks, but never has one further on.
+        words.update(MARKED_WORD.findall(seen) if MARK * 2 in seen else [MARK + w for w in seen.split(MARK)[1:]])
+    units: dict[str, int] = defaultdict(int)
+    for word, n in words.items():
+        for unit in UNIT.findall(word):
+            units[unit] += n
+    return units
+
+
 def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
     """The `most` most frequent units of all texts."""
-    text = F.concat(F.lit(MARK), F.translate("text", " ", MARK))
-    words = docs.where("text != ''").select(F.explode(F.regexp_extract_all(text, F.lit(f"({UNIT_SQL})"))).alias("word"))
-    counts = words.groupBy("word").count().where(F.char_length("word").between(2, LONGEST_COMMON) & (F.col("count") > 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 4096):
+                units = unit_counts(batch["text"].slice(k, 4096).to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array(list(units), pa.string()), pa.array(list(units.values()), pa.int64())], ["word", "n"])
+
+    words = docs.where("text != ''").select("text").mapInArrow(count, "word string, n long")
+    counts = words.groupBy("word").agg(F.sum("n").alias("count")).where(F.char_length("word").between(2, LONGEST_COMMON) & (F.col("count") > 1))
     return counts.orderBy(F.desc("count"), "word").limit(most).select("word")
 
 
@@ -167,11 +201,7 @@ def encoded(docs: DataFrame, model_file: str, most: int = COMMON_WORDS) -> DataF
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
-                ids, restored = [], []
-                for text in part["text"].to_pylist():
-                    found = [table[u] for u in UNIT.findall(marked(text or ""))]
-                    ids.append(b"".join([f[0] for f in found]))
-                    restored.append(b"".join([f[1] for f in found])[1:] == (text or "").encode())
+                ids, restored = zip(*(table.encoded(text or "") for text in part["text"].to_pylist()), strict=True)
                 sizes = np.array([len(i) // 4 for i in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(sizes), pa.array(restored, pa.bool_())], ["doc_id", "ids", "n_tokens", "restored"])
