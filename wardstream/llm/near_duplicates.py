@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstream.llm.storage import stored
+from wardstream.llm.storage import short_shuffles, stored
 from wardstream.llm.words import hashed_words, in_slices, mixed, windows
 
 SHINGLE_WORDS = 4
@@ -126,7 +126,8 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = stored(small.union(least).distinct())
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        with short_shuffles(edges.sparkSession):
+            after = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if after == before:
             return edges.toDF("id", "component")
         before = after
