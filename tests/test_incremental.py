@@ -43,3 +43,34 @@ def test_merge_after_cut_equals_full_rebuild(spark, sf_medium):
     for r in merged.collect():
         same = r.patient_id in prior and prior[r.patient_id] == tuple(r[a] for a in attrs)
         assert r.updated_at == (dt.datetime(2026, 3, 1) if same else dt.datetime(2026, 4, 1, 6)), r.patient_id
+
+
+def test_a_full_build_picks_copies_once_and_settles_ties(spark, scratch):
+    plans = []
+
+    class Watched(Lake):
+        def overwrite(self, df, *args):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            super().overwrite(df, *args)
+
+    # Texts made up for the test: copies of event "tie" differ in their bed, and the lesser text decides.
+    rows = [("a", "B1", "x", 1, 5), ("a", "B2", "w", 2, 1), (None, "B3", "x", 1, 1), ("tie", "B4", "z", 1, 1), ("tie", "B5", "y", 1, 1), ("tie", "B6", "a", 1, 2)]
+    landing = spark.createDataFrame(rows, "event_id string, bed_id string, raw_json string, hour int, source_offset long").select(
+        "event_id", "bed_id", *[F.lit("w").alias(c) for c in ("ward", "status", "patient_id", "event_timestamp")], "raw_json",
+        F.make_timestamp(F.lit(2026), F.lit(1), F.lit(1), "hour", F.lit(0), F.lit(0)).alias("loaded_at"), "source_offset")
+    lake = Watched(spark, scratch)
+    for given, beds in ((landing, {"a": "B1", None: "B3", "tie": "B5"}), (landing.where("event_id = 'a'"), {"a": "B1"})):
+        incremental.build_facts(lake, "fact_bed_utilization", given)
+        found = incremental.read_facts(lake, "fact_bed_utilization")
+        assert sorted(map(str, beds.items())) == sorted(str((r.event_id, r.bed_id)) for r in found.collect())
+    assert len(plans) == 2 and not any("Join" in p or "Union" in p for p in plans)
+
+
+def test_diagnosis_picks_are_joined_without_another_shuffle(spark, sf_small):
+    landing = landing_tables(Lake(spark, sf_small))["bronze_diagnoses"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = incremental._diagnosis_rows(landing, landing)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2

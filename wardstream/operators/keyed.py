@@ -45,12 +45,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
 
 
-def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id: the first-loaded copy (all NULL ids form one group), without its message text.
+def first_copies(df: DataFrame, key: str = "event_id") -> DataFrame:
+    """Per event id (all NULL ids form one group) the least and greatest of its first-loaded copies, as ``row`` and ``other``.
 
-    The text only decides between copies that tie on load time and offset and differ in
-    another column. So the rows are picked without it, and only the events with such ties
-    are read again, texts included.
+    The copies are picked and given without their message text. They differ only if several tie on load time and offset.
     """
     columns = [c for c in df.columns if c != "raw_json"]
     rank = "__rank"
@@ -58,14 +56,29 @@ def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
     first = df.select(*columns).withColumn(rank, F.rank().over(w)).where(F.col(rank) == 1)
     # Copies equal in all columns are one. The rows already sit by key, so this needs no shuffle.
     row = F.struct(*columns)
-    picked = first.groupBy(key).agg(F.min(row).alias("row"), F.max(row).alias("other"))
-    tied = picked.where(F.col("row") != F.col("other")).select(F.col(key).alias("__tied"))
+    return first.groupBy(key).agg(F.min(row).alias("row"), F.max(row).alias("other"))
+
+
+def tie_winners(df: DataFrame, copies: DataFrame, key: str = "event_id") -> DataFrame:
+    """The first-loaded copy of each event whose ``first_copies`` differ, by message text, then the other columns."""
+    tied = copies.where(F.col("row") != F.col("other")).select(F.col(key).alias("__tied"))
     # The parts of the keys' hash range that hold ties are few, mostly none. Texts outside them aren't shuffled for the join.
     part = F.pmod(F.xxhash64(key), F.lit(TIE_PARTS))
     parts = tied.agg(F.collect_set(F.pmod(F.xxhash64("__tied"), F.lit(TIE_PARTS)))).scalar()
     again = df.where(F.array_contains(parts, part)).join(tied, df[key].eqNullSafe(tied["__tied"]), "left_semi")
-    settled = picked.where(F.col("row") == F.col("other")).select("row.*")
-    return settled.unionByName(first_per_key(again, [key], [asc(c) for c in LOAD_ORDER]).select(*columns))
+    return first_per_key(again, [key], [asc(c) for c in LOAD_ORDER]).drop("raw_json")
+
+
+def first_loaded(df: DataFrame, key: str = "event_id") -> DataFrame:
+    """One row per event id: the first-loaded copy (all NULL ids form one group), without its message text.
+
+    The text only decides between copies that tie on load time and offset and differ in
+    another column. So the rows are picked without it, and only the events with such ties
+    are read again, texts included.
+    """
+    copies = first_copies(df, key)
+    settled = copies.where(F.col("row") == F.col("other")).select("row.*")
+    return settled.unionByName(tie_winners(df, copies, key))
 
 
 def missing_rows(rows: DataFrame, present: DataFrame, keys: list[str]) -> DataFrame:

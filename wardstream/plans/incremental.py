@@ -33,12 +33,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from hashlib import blake2b
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstream.functions.columns import report_date
-from wardstream.operators.keyed import first_loaded, first_per_key
+from wardstream.operators.keyed import first_copies, first_loaded, first_per_key, tie_winners
 from wardstream.operators.sequence import previous_value
 from wardstream.plans import beds, gold, silver
 from wardstream.plans.gold import GOLD_COLUMNS, GOLD_SCHEMAS
@@ -210,11 +210,19 @@ def merge_facts(lake: Lake, name: str, new_rows: DataFrame, batch_id: int) -> Da
 
 
 def build_facts(lake: Lake, name: str, landing: DataFrame, batch_id: int = 0) -> None:
-    """Write a maintained fact table from all landed rows, replacing what was there."""
-    feed = FACT_TABLES[name][0]
-    facts = _typed_facts(name, first_loaded(landing.select(*feed.landing_schema().fieldNames())))
-    facts = facts.withColumn(LANDED_BATCH, F.lit(batch_id).cast("long"))
-    lake.overwrite(facts.select(*fact_schema(name).fieldNames()), name, [LANDED_BATCH])
+    """Write a maintained fact table from all landed rows, replacing what was there.
+
+    The copies are picked once, as they are written. Only if some tie are those events looked up again and added.
+    """
+    rows, ties = landing.select(*FACT_TABLES[name][0].landing_schema().fieldNames()), Observation()
+
+    def facts(kept: DataFrame) -> DataFrame:
+        return _typed_facts(name, kept).withColumn(LANDED_BATCH, F.lit(batch_id).cast("long")).select(*fact_schema(name).fieldNames())
+
+    copies = first_copies(rows)
+    same = F.col("row") == F.col("other")
+    settled = copies.observe(ties, F.count_if(~same).alias("events")).where(same).select("row.*")
+    lake.overwrite(facts(settled), name, [LANDED_BATCH], lambda: facts(tie_winners(rows, copies)) if ties.get["events"] else None)
 
 
 # Patient dimension (type 1) ------------------------------------------------------------
@@ -313,11 +321,13 @@ def read_dim_diagnoses(lake: Lake) -> DataFrame:
 
 def _diagnosis_rows(first_candidates: DataFrame, latest_candidates: DataFrame) -> DataFrame:
     cols = DIAGNOSES.landing_schema().fieldNames()
-    first = first_per_key(first_candidates.select(*cols), ["patient_id"], silver.diagnosis_first_order())
-    latest = first_per_key(latest_candidates.select(*cols), ["patient_id"], silver.diagnosis_latest_order())
-    first = first.select("patient_id", F.struct(*[F.col(c) for c in cols]).alias("first"))
-    latest = latest.select("patient_id", F.struct(*[F.col(c) for c in cols]).alias("latest"))
-    both = _null_safe(latest, first, ["patient_id"], "left")
+    # A struct equals another whose field is NULL too, so the two picks are joined where they lie, without another shuffle.
+    patient = F.struct("patient_id").alias("__patient")
+    first = first_per_key(first_candidates.select(*cols, patient), ["__patient"], silver.diagnosis_first_order())
+    latest = first_per_key(latest_candidates.select(*cols, patient), ["__patient"], silver.diagnosis_latest_order())
+    first = first.select("__patient", F.struct(*[F.col(c) for c in cols]).alias("first"))
+    latest = latest.select("__patient", "patient_id", F.struct(*[F.col(c) for c in cols]).alias("latest"))
+    both = latest.join(first, "__patient", "left")
     return both.select(
         "patient_id",
         F.col("latest.diagnosis_code").alias("current_diagnosis_code"),

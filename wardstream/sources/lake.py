@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +87,19 @@ class Lake:
         if not self.exists(name):
             self.spark.createDataFrame([], schema).write.format(self.fmt).mode("ignore").save(self.path(name))
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Make the rows of ``df``, which may come from the table itself, its next version."""
+    def overwrite(
+        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), more: Callable[[], DataFrame | None] | None = None
+    ) -> None:
+        """Make the rows of ``df``, which may come from the table itself, its next version.
+
+        ``more`` is called once they are written and may give further rows of that version.
+        """
         version = (self.version(name) or 0) + 1
-        writer = df.write.format(self.fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path(name)}/slot={version % SLOTS}")
+        folder = f"{self.path(name)}/slot={version % SLOTS}"
+        df.write.format(self.fmt).mode("overwrite").partitionBy(*partition_by).save(folder)
+        rest = more() if more else None
+        if rest is not None:
+            rest.write.format(self.fmt).mode("append").partitionBy(*partition_by).save(folder)
         done = self.spark.range(1).select(F.lit(df.schema.json()).alias("value")).coalesce(1)
         done.write.mode("overwrite").text(f"{self._versions(name)}/version={version}")
 
